@@ -1,0 +1,3 @@
+"""Reference SQL (DuckDB dialect) stating what some jobs return, for tests."""
+
+REFERENCE_SQL: dict[str, str] = {}
