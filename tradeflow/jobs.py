@@ -311,4 +311,95 @@ def cells_to_report(spark: SparkSession, folder: str) -> DataFrame:
     return run_cells_to_report(_cells(spark, folder))
 
 
-__all__ = [name for name in dir() if not name.startswith("_") and callable(globals()[name])]
+
+# ----------------------------------------------------- reference SQL (DuckDB)
+# What the put-log jobs return, stated in DuckDB SQL over the input tables
+# registered as views under their names.  Tests compare the jobs with these.
+
+CURRENT_ROWS_SQL = """
+    SELECT * FROM trade_log
+    QUALIFY row_number() OVER (PARTITION BY row_key ORDER BY seq DESC) = 1
+"""
+
+CURRENT_TRADES_SQL = f"""
+    SELECT row_key AS assetId, price, "timestamp", size FROM ({CURRENT_ROWS_SQL})
+"""
+
+SNAPSHOT_ROWS_SQL = f"""
+    SELECT seq, row_key, symbol, price, "timestamp", size, trade_date FROM ({CURRENT_ROWS_SQL})
+"""
+
+TRADE_FIGURES_SQL = f"""
+    SELECT avg(price) AS avg_price, sum(size) AS total_size FROM ({CURRENT_ROWS_SQL})
+"""
+
+CATALOG_AVG_PRICE_SQL = f"""
+    SELECT avg(price) AS avg_price FROM ({CURRENT_ROWS_SQL})
+"""
+
+TRADES_COUNT_AND_FIGURES_SQL = f"""
+    SELECT count(*) AS trades, avg(price) AS avg_price, sum(size) AS total_size
+    FROM ({CURRENT_ROWS_SQL})
+"""
+
+SYMBOL_REPORT_SQL = f"""
+    SELECT symbol, count(*) AS trades, avg(price) AS avg_price, sum(size) AS total_size,
+           min("timestamp") AS first_ts, max("timestamp") AS last_ts
+    FROM ({CURRENT_ROWS_SQL})
+    GROUP BY symbol
+"""
+
+DAILY_SYMBOL_REPORT_SQL = f"""
+    SELECT symbol, trade_date, count(*) AS trades, avg(price) AS avg_price,
+           min(price) AS min_price, max(price) AS max_price, sum(size) AS total_size
+    FROM ({CURRENT_ROWS_SQL})
+    GROUP BY symbol, trade_date
+"""
+
+LATEST_TRADE_PER_SYMBOL_SQL = f"""
+    SELECT symbol, row_key, price, "timestamp", size
+    FROM ({CURRENT_ROWS_SQL})
+    QUALIFY row_number() OVER (PARTITION BY symbol ORDER BY "timestamp" DESC, seq DESC) = 1
+"""
+
+OVERWRITE_AUDIT_SQL = """
+    WITH puts AS (SELECT DISTINCT seq, row_key, price, size FROM trade_log),
+    ranked AS (
+        SELECT *, max(seq) OVER (PARTITION BY row_key) AS top,
+               count(*) OVER (PARTITION BY row_key) AS n
+        FROM puts
+    )
+    SELECT row_key, any_value(n) AS puts, max(seq) AS winning_seq,
+           arg_max(price, seq) AS winning_price, arg_max(size, seq) AS winning_size,
+           sum(size) FILTER (WHERE seq <> top) AS overwritten_size
+    FROM ranked WHERE n >= 2
+    GROUP BY row_key
+"""
+
+VOLUME_UNDERCOUNT_SQL = """
+    WITH puts AS (SELECT DISTINCT seq, row_key, size FROM trade_log),
+    cur AS (
+        SELECT * FROM puts
+        QUALIFY row_number() OVER (PARTITION BY row_key ORDER BY seq DESC) = 1
+    )
+    SELECT (SELECT count(*) FROM puts) AS puts,
+           (SELECT count(*) FROM cur) AS current_rows,
+           (SELECT sum(size) FROM puts) AS put_size,
+           (SELECT sum(size) FROM cur) AS stored_size,
+           (SELECT sum(size) FROM puts) - (SELECT sum(size) FROM cur) AS lost_size
+"""
+
+REFERENCE_SQL = {
+    "current_trades": CURRENT_TRADES_SQL,
+    "snapshot_current": SNAPSHOT_ROWS_SQL,
+    "trade_report": TRADE_FIGURES_SQL,
+    "catalog_report": CATALOG_AVG_PRICE_SQL,
+    "sql_over_trades": TRADES_COUNT_AND_FIGURES_SQL,
+    "symbol_report": SYMBOL_REPORT_SQL,
+    "daily_symbol_report": DAILY_SYMBOL_REPORT_SQL,
+    "latest_trade_per_symbol": LATEST_TRADE_PER_SYMBOL_SQL,
+    "overwrite_audit": OVERWRITE_AUDIT_SQL,
+    "volume_undercount": VOLUME_UNDERCOUNT_SQL,
+}
+
+__all__ = [name for name, value in list(globals().items()) if not name.startswith("_") and callable(value) and getattr(value, "__module__", None) == __name__]

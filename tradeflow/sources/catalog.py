@@ -39,7 +39,7 @@ def _log_table(database: str, name: str) -> str:
 def _drop_definition(spark: SparkSession, database: str, name: str) -> None:
     """Drop a table or view definition of that name; external data stays on disk."""
     qualified = f"{_quote(database)}.{_quote(name)}"
-    if not spark.catalog.tableExists(name, database):
+    if not spark.catalog.tableExists(f"{database}.{name}"):
         return
     table = spark.catalog.getTable(f"{database}.{name}")
     if (table.tableType or "").upper() == "VIEW":
