@@ -44,6 +44,19 @@ def parse_json_object(text: Column) -> Column:
     return F.when(looks_like_object, F.try_parse_json(text))
 
 
+def evaluate_once(frame, keep, computed: dict):
+    """``frame`` with ``keep`` columns plus ``computed`` columns, each evaluated once per row.
+
+    The computed columns are produced by a one-row generator.  The optimizer
+    pushes filters below plain projections by inlining the projected
+    expressions, which would parse the same JSON text again for every
+    reference; a filter cannot move below a generator's output, so downstream
+    filters read the computed values instead of recomputing them.
+    """
+    packed = F.struct(*[expr.alias(name) for name, expr in computed.items()])
+    return frame.select(*keep, F.inline(F.array(packed)))
+
+
 def field(obj: Column, name: str) -> Column:
     """The member ``name`` of a parsed object as a VARIANT (NULL if absent)."""
     return F.try_variant_get(obj, f"$['{name}']", "variant")

@@ -51,34 +51,28 @@ def frame_facts(frames: DataFrame) -> DataFrame:
     price_ok, size_ok (JSON number or numeric string), plus any other input
     column passed through unchanged.
     """
-    obj = J.parse_json_object(F.col("frame"))
-    parsed = frames.withColumn("_obj", obj)
+    parsed = J.evaluate_once(frames, frames.columns, {"_obj": J.parse_json_object(F.col("frame"))})
     o = F.col("_obj")
-    fields = {name: J.field(o, name) for name in ("type", "symbol_id", "price", "size", "time_exchange")}
-    kinds = {name: J.json_kind(v) for name, v in fields.items()}
-    staged = parsed.select(
-        *[c for c in frames.columns],
-        o.isNotNull().alias("is_object"),
-        *[kinds[n].alias(f"_k_{n}") for n in fields],
-        *[fields[n].alias(f"_v_{n}") for n in fields],
-    )
+    names = ("type", "symbol_id", "price", "size", "time_exchange")
+    fields = parsed.select(*frames.columns, o.isNotNull().alias("is_object"), *[J.field(o, n).alias(f"_v_{n}") for n in names])
+    kinds = {n: J.json_kind(F.col(f"_v_{n}")) for n in names}
 
     def text_if_string(name: str) -> Column:
-        return F.when(F.col(f"_k_{name}") == J.STRING, J.scalar_text(F.col(f"_v_{name}")))
-
-    price = J.numeric_value(F.col("_k_price"), F.col("_v_price"))
-    size = J.numeric_value(F.col("_k_size"), F.col("_v_size"))
-    return staged.select(
-        *frames.columns,
-        "is_object",
-        text_if_string("type").alias("frame_type"),
-        text_if_string("symbol_id").alias("symbol_id"),
-        (F.col("_k_symbol_id") != J.MISSING).alias("has_symbol_key"),
-        (F.col("_k_price") != J.MISSING).alias("has_price_key"),
-        text_if_string("time_exchange").alias("time_exchange"),
-        price.alias("price"),
-        size.alias("size"),
-    ).withColumns(
+        return F.when(kinds[name] == J.STRING, J.scalar_text(F.col(f"_v_{name}")))
+
+    price = J.numeric_value(kinds["price"], F.col("_v_price"))
+    size = J.numeric_value(kinds["size"], F.col("_v_size"))
+    facts = {
+        "is_object": F.col("is_object"),
+        "frame_type": text_if_string("type"),
+        "symbol_id": text_if_string("symbol_id"),
+        "has_symbol_key": kinds["symbol_id"] != J.MISSING,
+        "has_price_key": kinds["price"] != J.MISSING,
+        "time_exchange": text_if_string("time_exchange"),
+        "price": price,
+        "size": size,
+    }
+    return J.evaluate_once(fields, frames.columns, facts).withColumns(
         {
             "price_ok": F.col("price").isNotNull(),
             "size_ok": F.col("size").isNotNull(),

@@ -74,45 +74,44 @@ def message_facts(records: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
     NULL), reason (NULL when accepted).
     """
     values = message_values(records, carry)
-    obj = J.parse_json_object(F.col("value"))
-    parsed = values.withColumn("_obj", obj)
+    parsed = J.evaluate_once(values, values.columns, {"_obj": J.parse_json_object(F.col("value"))})
     o = F.col("_obj")
-    fields = {name: J.field(o, name) for name in MESSAGE_FIELDS}
-    staged = parsed.select(
+    fields = parsed.select(
         *values.columns,
         o.isNotNull().alias("_is_object"),
-        *[J.json_kind(v).alias(f"_k_{n}") for n, v in fields.items()],
-        *[v.alias(f"_v_{n}") for n, v in fields.items()],
+        *[J.field(o, n).alias(f"_v_{n}") for n in MESSAGE_FIELDS],
     )
+    kinds = {n: J.json_kind(F.col(f"_v_{n}")) for n in MESSAGE_FIELDS}
 
     def as_text(name: str) -> Column:
-        return F.when(F.col(f"_k_{name}").isin(*TEXT_KINDS), J.scalar_text(F.col(f"_v_{name}")))
-
-    typed = staged.select(
-        *values.columns,
-        "_is_object",
-        as_text("assetId").alias("assetId"),
-        J.numeric_value(F.col("_k_price"), F.col("_v_price")).alias("price"),
-        as_text("timestamp").alias("time_text"),
-        J.numeric_value(F.col("_k_size"), F.col("_v_size")).alias("size"),
+        return F.when(kinds[name].isin(*TEXT_KINDS), J.scalar_text(F.col(f"_v_{name}")))
+
+    typed = J.evaluate_once(
+        fields,
+        [*values.columns, "_is_object"],
+        {
+            "assetId": as_text("assetId"),
+            "price": J.numeric_value(kinds["price"], F.col("_v_price")),
+            "time_text": as_text("timestamp"),
+            "size": J.numeric_value(kinds["size"], F.col("_v_size")),
+        },
     )
-    millis = instant_millis(F.col("time_text"))
     fields_ok = (
         F.col("assetId").isNotNull()
         & F.col("price").isNotNull()
         & F.col("time_text").isNotNull()
         & F.col("size").isNotNull()
     )
+    millis = instant_millis(F.col("time_text"))
     reason = (
         F.when(~F.col("_is_object"), F.lit(MALFORMED_JSON))
         .when(~fields_ok, F.lit(BAD_FIELD))
-        .when(F.col("_millis").isNull(), F.lit(BAD_TIMESTAMP))
+        .when(millis.isNull(), F.lit(BAD_TIMESTAMP))
     )
-    return (
-        typed.withColumn("_millis", millis)
-        .withColumn("reason", reason)
-        .withColumnRenamed("_millis", "millis")
-        .drop("_is_object")
+    return J.evaluate_once(
+        typed,
+        [*values.columns, "assetId", "price", "time_text", "size"],
+        {"millis": millis, "reason": reason},
     )
 
 
