@@ -40,7 +40,8 @@ from tradeflow.session import new_work_dir
 from tradeflow.sources.feed import read_feed, read_subscriptions
 from tradeflow.sources.store import TradeStore, as_store_puts, current_rows
 from tradeflow.sources.topic import Topic, read_topic
-from tradeflow.streaming.jobs import latest_figures, start_feed_to_topic, start_ingest, start_live_report
+from tradeflow.streaming.jobs import start_feed_to_topic, start_ingest
+from tradeflow.streaming.live_report import latest_figures, start_live_report
 
 # Trigger for the job runs below: process everything available, then stop.
 RUN_ONCE = {"availableNow": True}

@@ -155,6 +155,7 @@ def accepted_puts(facts: DataFrame) -> DataFrame:
         utc_date(F.col("millis")).alias("trade_date"),
         F.col("timestamp").alias("arrived_at"),
         F.col("partition").alias("source_partition"),
+        F.lit(None).cast("bigint").alias("ingest_batch"),
     )
 
 

@@ -11,21 +11,32 @@ from __future__ import annotations
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tradeflow.operators.topic import accepted_puts, message_facts, topic_rejects
 from tradeflow.sources.store import TradeStore
 
 
-def ingest_records(records: DataFrame, store: TradeStore, rejects_path: str) -> None:
-    """Validate topic records, append accepted puts to ``store`` and rejects to ``rejects_path``."""
+def ingest_records(
+    records: DataFrame, store: TradeStore, rejects_path: str, batch_id: int | None = None
+) -> None:
+    """Validate topic records, append accepted puts to ``store`` and rejects to ``rejects_path``.
+
+    ``batch_id`` tags the puts with the streaming micro-batch that wrote them.
+    """
     facts = message_facts(records).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        store.append(accepted_puts(facts))
+        store.append(tag_batch(accepted_puts(facts), batch_id))
         topic_rejects(facts).write.mode("append").parquet(rejects_path)
     finally:
         facts.unpersist()
 
 
+def tag_batch(puts: DataFrame, batch_id: int | None) -> DataFrame:
+    """Puts with ``ingest_batch`` set to ``batch_id`` (NULL for batch runs)."""
+    return puts.withColumn("ingest_batch", F.lit(batch_id).cast("bigint"))
+
+
 def ingest_topic_batch(records: DataFrame, store: TradeStore, rejects_path: str) -> DataFrame:
     """Backfill a whole dump of topic records; return the store's current rows."""
     store.ensure()

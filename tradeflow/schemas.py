@@ -62,13 +62,15 @@ TRADE_LOG_SCHEMA = T.StructType(
     ]
 )
 
-# Extra ordering columns the store keeps for puts that came from a topic:
-# broker append time and partition rank ahead of the offset (kept in ``seq``).
+# Extra columns the store keeps: for puts that came from a topic, the broker
+# append time and partition rank ahead of the offset (kept in ``seq``); for
+# puts written by a streaming job, the micro-batch that wrote them.
 STORE_LOG_SCHEMA = T.StructType(
     list(TRADE_LOG_SCHEMA.fields)
     + [
         T.StructField("arrived_at", T.TimestampType(), True),
         T.StructField("source_partition", T.IntegerType(), True),
+        T.StructField("ingest_batch", T.LongType(), True),
     ]
 )
 

@@ -32,6 +32,7 @@ def as_store_puts(trade_log: DataFrame) -> DataFrame:
         *TRADE_LOG_SCHEMA.names,
         F.lit(None).cast("timestamp").alias("arrived_at"),
         F.lit(None).cast("int").alias("source_partition"),
+        F.lit(None).cast("bigint").alias("ingest_batch"),
     )
 
 

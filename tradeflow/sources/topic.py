@@ -44,12 +44,14 @@ def read_topic(
     topic: Topic,
     streaming: bool = False,
     starting: str = "earliest",
+    max_files_per_trigger: int | None = None,
 ) -> DataFrame:
     """Topic records with the Kafka record columns.
 
     ``starting`` is Kafka's ``startingOffsets`` and applies on a first start
     only; a restarted stream resumes from its checkpoint.  A folder stream with
-    a new checkpoint reads every file already present.
+    a new checkpoint reads every file already present, at most
+    ``max_files_per_trigger`` files per micro-batch when set.
     """
     if topic.is_kafka:
         reader = spark.readStream if streaming else spark.read
@@ -60,6 +62,8 @@ def read_topic(
         }
         return reader.format("kafka").options(**options).load().select(*TOPIC_RECORD_SCHEMA.names)
     reader = spark.readStream if streaming else spark.read
+    if streaming and max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.schema(TOPIC_RECORD_SCHEMA).parquet(topic.path).select(*TOPIC_RECORD_SCHEMA.names)
 
 

@@ -6,7 +6,8 @@ micro-batch runs the same batch operators as the backfills through
 
 * feed stage: landed frame files -> topic records + feed rejects
 * ingest stage: topic records -> store puts + ingest rejects
-* live report: ingest, then the report figures over the current rows
+* live report (``live_report``): ingest, then the report figures, updated
+  incrementally from the row keys each batch touches
 
 No stage keeps streaming state and none uses a watermark on exchange time, so
 a record is never too late (the store resolves order on read).  Replays are
@@ -19,11 +20,9 @@ the checkpoint and reads only files or offsets not yet processed.
 from __future__ import annotations
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from tradeflow.operators.reports import report_figures
 from tradeflow.operators.topic import DEFAULT_MESSAGE_KEY
 from tradeflow.plans.feed_to_topic import classified_for_publishing, publish_batch
 from tradeflow.plans.ingest import ingest_records
@@ -89,45 +88,6 @@ def start_ingest(
     store.ensure()
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        ingest_records(batch, store, rejects_path)
+        ingest_records(batch, store, rejects_path, batch_id)
 
     return _start(records, write_batch, checkpoint, trigger, name)
-
-
-def start_live_report(
-    records: DataFrame,
-    store: TradeStore,
-    rejects_path: str,
-    figures_path: str,
-    checkpoint: str,
-    trigger: dict | None = None,
-    name: str | None = None,
-) -> StreamingQuery:
-    """Ingest like ``start_ingest`` and refresh avg_price and total_size after every micro-batch.
-
-    Each batch appends one figures row tagged with its batch id; the figures
-    are recomputed from the current rows, so an overwrite replaces the old
-    row's contribution instead of adding to it.
-    """
-    store.ensure()
-
-    def write_batch(batch: DataFrame, batch_id: int) -> None:
-        ingest_records(batch, store, rejects_path)
-        figures = report_figures(store.current()).select(
-            F.lit(batch_id).cast("bigint").alias("batch_id"),
-            "avg_price",
-            "total_size",
-            F.current_timestamp().alias("computed_at"),
-        )
-        figures.write.mode("append").parquet(figures_path)
-
-    return _start(records, write_batch, checkpoint, trigger, name)
-
-
-def latest_figures(spark: SparkSession, figures_path: str) -> DataFrame:
-    """The figures of the newest completed micro-batch: one row, avg_price and total_size."""
-    figures = spark.read.schema(
-        "batch_id BIGINT, avg_price DOUBLE, total_size DOUBLE, computed_at TIMESTAMP"
-    ).parquet(figures_path)
-    newest = F.max_by(F.struct("avg_price", "total_size"), "batch_id")
-    return figures.agg(newest.alias("_f")).select("_f.avg_price", "_f.total_size")
