@@ -147,6 +147,11 @@ def subscribed_frames(frames: DataFrame, subscriptions: DataFrame) -> DataFrame:
     return scoped.where("in_scope").select("seq", "frame").dropDuplicates(["seq"])
 
 
+def filter_subscription(frames: DataFrame, subscriptions: DataFrame) -> DataFrame:
+    """Alias of ``subscribed_frames``: keep frames of subscribed types and symbols."""
+    return subscribed_frames(frames, subscriptions)
+
+
 def published_trades(classified: DataFrame) -> DataFrame:
     """Trades of published frames: seq, assetId, price, timestamp (text), size.
 

@@ -48,6 +48,21 @@ def _drop_definition(spark: SparkSession, database: str, name: str) -> None:
         spark.sql(f"DROP TABLE IF EXISTS {qualified}")
 
 
+def ensure_table(spark: SparkSession, table: str, log_path: str) -> None:
+    """Register the put log at ``log_path`` as external table ``table`` if it is not there yet.
+
+    An existing definition and its data are left alone; new partitions on disk
+    are picked up.
+    """
+    columns = ", ".join(f"{_quote(f.name)} {f.dataType.simpleString().upper()}" for f in STORE_LOG_SCHEMA)
+    location = log_path.replace("\\", "\\\\").replace("'", "\\'")
+    spark.sql(
+        f"CREATE TABLE IF NOT EXISTS {table} ({columns}) USING parquet "
+        f"PARTITIONED BY (trade_date) LOCATION '{location}'"
+    )
+    spark.sql(f"ALTER TABLE {table} RECOVER PARTITIONS")
+
+
 def publish_table(
     spark: SparkSession,
     log_path: str,
@@ -67,13 +82,7 @@ def publish_table(
     _drop_definition(spark, database, name)
     _drop_definition(spark, database, name + "_puts")
     log_table = _log_table(database, name)
-    columns = ", ".join(f"{_quote(f.name)} {f.dataType.simpleString().upper()}" for f in STORE_LOG_SCHEMA)
-    location = log_path.replace("\\", "\\\\").replace("'", "\\'")
-    spark.sql(
-        f"CREATE TABLE IF NOT EXISTS {log_table} ({columns}) USING parquet "
-        f"PARTITIONED BY (trade_date) LOCATION '{location}'"
-    )
-    spark.sql(f"ALTER TABLE {log_table} RECOVER PARTITIONS")
+    ensure_table(spark, log_table, log_path)
     spark.sql(
         f"""
         CREATE OR REPLACE VIEW {db}.{_quote(name)} AS

@@ -19,7 +19,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tradeflow.operators.latest import STORE_ORDER, latest_per_key
+from tradeflow.operators.latest import STORE_ORDER, current_trades, latest_per_key
 from tradeflow.schemas import STORE_LOG_SCHEMA, TRADE_LOG_SCHEMA
 
 LOG_COLUMNS = STORE_LOG_SCHEMA.names
@@ -66,6 +66,16 @@ class TradeStore:
         return latest_per_key(self.log(), order=STORE_ORDER)
 
 
+def upsert_trades(puts: DataFrame, store: TradeStore) -> None:
+    """Write puts into the store; for each row key the latest arrival is the current row."""
+    store.append(puts)
+
+
+def scan_trades(store: TradeStore) -> DataFrame:
+    """Every current row of the store: assetId (the whole row key), price, timestamp, size."""
+    return current_trades(store.current())
+
+
 def current_rows(trade_log: DataFrame) -> DataFrame:
     """Current rows of a seven-column put log: the greatest seq per row key."""
     return latest_per_key(trade_log.select(*TRADE_LOG_SCHEMA.names))
