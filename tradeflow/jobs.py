@@ -36,7 +36,7 @@ from tradeflow.plans.reporting import sql_over_trades as run_sql_over_trades
 from tradeflow.plans.reporting import trade_report as run_trade_report
 from tradeflow.plans.snapshot import snapshot_current as run_snapshot
 from tradeflow.schemas import CELL_SCHEMA, TRADE_LOG_SCHEMA
-from tradeflow.session import new_work_dir
+from tradeflow.session import checkpoint_root, new_work_dir
 from tradeflow.sources.feed import read_feed, read_subscriptions
 from tradeflow.sources.store import TradeStore, as_store_puts, current_rows
 from tradeflow.sources.topic import Topic, read_topic
@@ -289,9 +289,18 @@ def approx_price_quantiles(spark: SparkSession, folder: str) -> DataFrame:
     return reports.approx_price_quantiles(_current(spark, folder))
 
 
+# Catalog name of the snapshot of current rows.
+SNAPSHOT_NAME = "trade_snapshot"
+
+
 def snapshot_current(spark: SparkSession, folder: str) -> DataFrame:
-    """Compact the put log into a new snapshot version partitioned by trade date."""
-    return run_snapshot(spark, _trade_log(spark, folder), new_work_dir(spark, "snapshot"))
+    """Compact the put log into a new snapshot version partitioned by trade date.
+
+    Versions go below ``<checkpoint root>/snapshots``; each run re-points the
+    catalog name ``trade_snapshot`` at the newest one.
+    """
+    root = f"{checkpoint_root(spark)}/snapshots"
+    return run_snapshot(spark, _trade_log(spark, folder), root, SNAPSHOT_NAME)
 
 
 # ----------------------------------------------------------------------- cells

@@ -80,9 +80,3 @@ def read_published(spark, topic: Topic) -> DataFrame:
         "topic",
         "partition",
     ).dropDuplicates(["topic", "partition", "seq"]).drop("topic", "partition")
-
-
-def read_rejects(spark, rejects_path: str, schema) -> DataFrame:
-    """Rejects written by any number of runs, one row per record and stage."""
-    keys = [n for n in schema.names if n not in ("reason", "raw")]
-    return spark.read.schema(schema).parquet(rejects_path).dropDuplicates(keys)

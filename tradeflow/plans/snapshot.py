@@ -1,8 +1,10 @@
 """Compaction: the put log to a snapshot table of current rows.
 
 Readers of the snapshot skip the per-key aggregate that the log needs.  Each
-run writes a new version folder and, when a table name is given, re-points
-the catalog table at it; older versions are left for a retention policy.
+run writes a new version folder and, when a name is given, re-points that
+catalog name at it in one step (``CREATE OR REPLACE VIEW``), so readers see
+either the old or the new snapshot, never a mix; older versions are left for
+a retention policy.
 """
 
 from __future__ import annotations
@@ -21,8 +23,6 @@ def snapshot_current(
     """Write current rows of ``trade_log`` under ``root``; return the new snapshot's rows."""
     version = write_snapshot(current_rows(trade_log), root)
     if table:
-        location = version.replace("\\", "\\\\").replace("'", "\\'")
-        spark.sql(f"DROP TABLE IF EXISTS {table}")
-        spark.sql(f"CREATE TABLE {table} USING parquet LOCATION '{location}'")
-        spark.sql(f"ALTER TABLE {table} RECOVER PARTITIONS")
+        location = version.replace("`", "``")
+        spark.sql(f"CREATE OR REPLACE VIEW {table} AS SELECT * FROM parquet.`{location}`")
     return read_snapshot(spark, version)

@@ -39,16 +39,6 @@ SUBSCRIPTION_SCHEMA = T.StructType(
     ]
 )
 
-# One trade as it travels on the topic: the timestamp is still the exchange time text.
-TRADE_MESSAGE_SCHEMA = T.StructType(
-    [
-        T.StructField("assetId", T.StringType(), True),
-        T.StructField("price", T.DoubleType(), True),
-        T.StructField("timestamp", T.StringType(), True),
-        T.StructField("size", T.DoubleType(), True),
-    ]
-)
-
 # The put log of the trade store: one row per put, later arrival wins per row key.
 TRADE_LOG_SCHEMA = T.StructType(
     [
@@ -74,16 +64,6 @@ STORE_LOG_SCHEMA = T.StructType(
     ]
 )
 
-# Current rows as the reports see them; assetId holds the whole row key.
-CURRENT_TRADE_SCHEMA = T.StructType(
-    [
-        T.StructField("assetId", T.StringType(), False),
-        T.StructField("price", T.DoubleType(), True),
-        T.StructField("timestamp", T.LongType(), True),
-        T.StructField("size", T.DoubleType(), True),
-    ]
-)
-
 # A cell dump of the keyed store.
 CELL_SCHEMA = T.StructType(
     [
