@@ -249,9 +249,11 @@ def sql_over_trades(spark: SparkSession, folder: str, query: str = DEFAULT_TRADE
 
 def catalog_report(spark: SparkSession, folder: str) -> DataFrame:
     """Load the put log into a store, publish it in the catalog, avg_price through the catalog."""
-    store = TradeStore(spark, f"{new_work_dir(spark, 'catalog')}/store").ensure()
+    root = new_work_dir(spark, "catalog")
+    store = TradeStore(spark, f"{root}/store").ensure()
     store.append(as_store_puts(_trade_log(spark, folder)))
-    return run_catalog_report(spark, store.log_path)
+    databases = f"{checkpoint_root(spark)}/databases"
+    return run_catalog_report(spark, store.log_path, database_location=f"{databases}/market_data.db")
 
 
 def symbol_report(spark: SparkSession, folder: str) -> DataFrame:

@@ -45,9 +45,10 @@ def catalog_report(
     log_path: str,
     database: str = DEFAULT_DATABASE,
     name: str = DEFAULT_TABLE,
+    database_location: str | None = None,
 ) -> DataFrame:
     """Publish the store's put log under ``database.name``; avg_price through the published table."""
-    publish_table(spark, log_path, database, name)
+    publish_table(spark, log_path, database, name, database_location)
     return catalog_avg_price(spark, database, name)
 
 

@@ -68,16 +68,23 @@ def publish_table(
     log_path: str,
     database: str = DEFAULT_DATABASE,
     name: str = DEFAULT_TABLE,
+    database_location: str | None = None,
 ) -> Published:
     """Create and select the database, publish ``name`` over the put log at ``log_path``.
 
+    ``database_location`` places a new database's folder (default: under the
+    session's warehouse folder).
+
     Steps: ``CREATE DATABASE IF NOT EXISTS``; ``USE``; drop any old definition
     of ``name`` and of its log table (external, so files survive); register
     the log as an external table partitioned by trade_date and recover its
     partitions; publish ``name`` as a last-write-wins view; list and describe.
     """
     db = _quote(database)
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS {db}")
+    where = ""
+    if database_location:
+        where = " LOCATION '" + database_location.replace("\\", "\\\\").replace("'", "\\'") + "'"
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {db}{where}")
     spark.sql(f"USE {db}")
     _drop_definition(spark, database, name)
     _drop_definition(spark, database, name + "_puts")
