@@ -54,7 +54,11 @@ def frame_facts(frames: DataFrame) -> DataFrame:
     parsed = J.evaluate_once(frames, frames.columns, {"_obj": J.parse_json_object(F.col("frame"))})
     o = F.col("_obj")
     names = ("type", "symbol_id", "price", "size", "time_exchange")
-    fields = parsed.select(*frames.columns, o.isNotNull().alias("is_object"), *[J.field(o, n).alias(f"_v_{n}") for n in names])
+    fields = parsed.select(
+        *frames.columns,
+        o.isNotNull().alias("is_object"),
+        *[J.field(o, n).alias(f"_v_{n}") for n in names],
+    )
     kinds = {n: J.json_kind(F.col(f"_v_{n}")) for n in names}
 
     def text_if_string(name: str) -> Column:
