@@ -20,7 +20,8 @@ the checkpoint and reads only files or offsets not yet processed.
 from __future__ import annotations
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tradeflow.operators.topic import DEFAULT_MESSAGE_KEY
@@ -41,6 +42,34 @@ def _start(stream: DataFrame, write_batch, checkpoint: str, trigger: dict | None
     return writer.start()
 
 
+# Published seqs are indexed in blocks of this many consecutive seqs.
+SEQ_BLOCK = 1_000_000
+
+
+def _seq_block(seq: Column) -> Column:
+    return F.floor(seq / F.lit(SEQ_BLOCK)).cast("bigint")
+
+
+def unpublished(batch: DataFrame, index_path: str) -> DataFrame:
+    """Rows of ``batch`` whose seq is not in the published-seq index.
+
+    Only the index blocks that the batch's seqs fall in are read: the blocks
+    are a partition column and the batch's few block numbers prune the scan.
+    """
+    spark = batch.sparkSession
+    index = spark.read.schema("seq BIGINT, seq_block BIGINT").parquet(index_path)
+    blocks = batch.select(_seq_block(F.col("seq")).alias("seq_block")).distinct()
+    seen = index.join(blocks, "seq_block", "left_semi").select("seq")
+    return batch.join(seen, "seq", "left_anti")
+
+
+def record_published(published: DataFrame, index_path: str) -> None:
+    """Append the seqs of published messages to the index, partitioned by block."""
+    published.select("seq", _seq_block(F.col("seq")).alias("seq_block")).write.mode("append").partitionBy(
+        "seq_block"
+    ).parquet(index_path)
+
+
 def start_feed_to_topic(
     frames: DataFrame,
     subscriptions: DataFrame,
@@ -49,7 +78,7 @@ def start_feed_to_topic(
     checkpoint: str,
     key: str = DEFAULT_MESSAGE_KEY,
     trigger: dict | None = None,
-    copies_within: str | None = None,
+    published_index: str | None = None,
     name: str | None = None,
 ) -> StreamingQuery:
     """Publish landed frames continuously.
@@ -57,19 +86,27 @@ def start_feed_to_topic(
     ``frames`` is a streaming DataFrame (``read_feed(..., streaming=True)``);
     ``subscriptions`` is read once per run and kept for the run.  For an
     offline topic a frame's seq is its offset, so copies of a frame land on one
-    position.  A Kafka broker assigns fresh offsets instead; there
-    ``copies_within`` (e.g. ``"1 day"``) drops copies of a seq delivered within
-    that span of capture time, with state bounded by the same span.
+    position.  A Kafka broker assigns fresh offsets instead, and a copy
+    published later could overtake a newer trade of the same row key; with
+    ``published_index`` (a folder) every batch skips frames whose seq was
+    already published, however late the copy lands, and records what it
+    published.  No frame is dropped for arriving late.
     """
     subs = subscriptions.persist(StorageLevel.MEMORY_AND_DISK)
-    if copies_within:
-        frames = frames.withWatermark("received_at", copies_within).dropDuplicatesWithinWatermark(["seq"])
     classified = classified_for_publishing(frames, subs)
+    if published_index:
+        spark = frames.sparkSession
+        spark.createDataFrame([], "seq BIGINT, seq_block BIGINT").write.mode("ignore").partitionBy(
+            "seq_block"
+        ).parquet(published_index)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        kept = batch.persist(StorageLevel.MEMORY_AND_DISK)
+        fresh = unpublished(batch, published_index) if published_index else batch
+        kept = fresh.persist(StorageLevel.MEMORY_AND_DISK)
         try:
             publish_batch(kept, topic, rejects_path, key)
+            if published_index:
+                record_published(kept.where("published").select("seq").distinct(), published_index)
         finally:
             kept.unpersist()
 
