@@ -229,3 +229,26 @@ def test_instants_strict_and_floored(spark):
     rows = out.collect()
     assert [r["ms"] for r in rows] == [r["expected"] for r in rows]
     assert rows[1]["d"] == dt.date(1969, 12, 31)
+
+
+def test_topic_keyed_by_row_spreads_partitions_and_keeps_winners(spark, scratch):
+    from tradeflow.sources.topic import Topic
+
+    one = PipelinePaths.under(f"{scratch}/one")
+    many = PipelinePaths.under(f"{scratch}/many")
+    many = PipelinePaths(
+        topic=Topic(path=many.topic.path, partitions=4),
+        store=many.store,
+        feed_rejects=many.feed_rejects,
+        ingest_rejects=many.ingest_rejects,
+        checkpoints=many.checkpoints,
+        figures=many.figures,
+    )
+    frames, subs = _trade_frames(spark), _subscriptions(spark)
+    single = sorted(map(tuple, current_trades(feed_to_store(spark, frames, subs, one)).collect()))
+    spread = sorted(map(tuple, current_trades(feed_to_store(spark, frames, subs, many)).collect()))
+    assert single == spread
+    records = spark.read.parquet(many.topic.path)
+    keys = records.select(F.col("key").cast("string").alias("k"), "partition").distinct().collect()
+    assert len({r["k"] for r in keys}) == len(keys)  # one partition per row key
+    assert {r["k"] for r in keys} >= {"X_BTC_2024-09-20T12:00:00.1234567Z"}

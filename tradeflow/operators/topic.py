@@ -40,8 +40,10 @@ DEFAULT_TOPIC = "market-trades"
 DEFAULT_MESSAGE_KEY = "market-trades"
 
 
-def encode_messages(trades: DataFrame, key: str = DEFAULT_MESSAGE_KEY) -> DataFrame:
-    """Trades to topic messages: a constant key and the trade as JSON.
+def encode_messages(
+    trades: DataFrame, key: str = DEFAULT_MESSAGE_KEY, by_row_key: bool = False
+) -> DataFrame:
+    """Trades to topic messages: a constant key (or the row key) and the trade as JSON.
 
     Input columns: seq, assetId, price, timestamp (text), size.  Output: seq,
     key and value as UTF-8 bytes.  Non-finite numbers have no JSON form and are
@@ -49,9 +51,10 @@ def encode_messages(trades: DataFrame, key: str = DEFAULT_MESSAGE_KEY) -> DataFr
     """
     finite = J.is_finite(F.col("price")) & J.is_finite(F.col("size"))
     value = F.to_json(F.struct("assetId", "price", "timestamp", "size"))
+    message_key = row_key(F.col("assetId"), F.col("timestamp")) if by_row_key else F.lit(key)
     return trades.where(finite).select(
         "seq",
-        F.lit(key).cast("binary").alias("key"),
+        message_key.cast("binary").alias("key"),
         value.cast("binary").alias("value"),
     )
 

@@ -42,7 +42,8 @@ def classified_for_publishing(frames: DataFrame, subscriptions: DataFrame) -> Da
 
 def publish_batch(classified: DataFrame, topic: Topic, rejects_path: str, key: str) -> None:
     """Write one classified batch: messages to the topic, rejects appended to ``rejects_path``."""
-    write_topic(encode_messages(published_trades(classified), key), topic)
+    messages = encode_messages(published_trades(classified), key, by_row_key=topic.keyed_by_row)
+    write_topic(messages, topic)
     feed_rejects(classified).write.mode("append").parquet(rejects_path)
 
 

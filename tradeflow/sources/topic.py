@@ -27,12 +27,21 @@ class Topic:
 
     ``bootstrap_servers`` selects Kafka; otherwise ``path`` is a folder of
     Parquet files with the Kafka record columns.
+
+    With ``partitions`` = 1 every message carries the constant key and the
+    topic is one ordered partition.  With more, messages are keyed by their
+    row key: a row key always maps to the same partition, so its puts keep
+    their order while the topic scales out.
     """
 
     name: str = DEFAULT_TOPIC
     path: str | None = None
     bootstrap_servers: str | None = None
-    partition: int = 0
+    partitions: int = 1
+
+    @property
+    def keyed_by_row(self) -> bool:
+        return self.partitions > 1
 
     @property
     def is_kafka(self) -> bool:
@@ -70,10 +79,14 @@ def read_topic(
 def write_topic(messages: DataFrame, topic: Topic) -> None:
     """Publish messages (seq, key, value) to the topic.
 
-    To Kafka the key and value go as they are and the broker assigns offsets.
-    Offline, one append per call: offset = seq, timestamp = the append time.
+    To Kafka the key and value go as they are and the broker assigns offsets;
+    with several partitions the messages of one key are first brought to one
+    task in seq order, so the producer sends them in arrival order.  Offline,
+    one append per call: offset = seq, timestamp = the append time.
     """
     if topic.is_kafka:
+        if topic.keyed_by_row:
+            messages = messages.repartition("key").sortWithinPartitions("seq")
         (
             messages.select("key", "value")
             .write.format("kafka")
@@ -85,13 +98,20 @@ def write_topic(messages: DataFrame, topic: Topic) -> None:
     topic_records(messages, topic).write.mode("append").parquet(topic.path)
 
 
+def topic_partition(key, partitions: int):
+    """Partition of a message key among ``partitions`` (0 when there is one)."""
+    if partitions <= 1:
+        return F.lit(0).cast("int")
+    return F.pmod(F.xxhash64(key), F.lit(partitions)).cast("int")
+
+
 def topic_records(messages: DataFrame, topic: Topic) -> DataFrame:
     """Messages (seq, key, value) laid out as records of an offline topic."""
     return messages.select(
         "key",
         "value",
         F.lit(topic.name).alias("topic"),
-        F.lit(topic.partition).cast("int").alias("partition"),
+        topic_partition(F.col("key"), topic.partitions).alias("partition"),
         F.col("seq").alias("offset"),
         F.current_timestamp().alias("timestamp"),
         F.lit(LOG_APPEND_TIME).alias("timestampType"),
