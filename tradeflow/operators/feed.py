@@ -22,6 +22,8 @@ shuffle carries a few narrow columns rather than raw frames.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -42,14 +44,27 @@ DATA_TYPE_KIND = "data_type"
 SYMBOL_KIND = "symbol_id"
 
 
-def frame_facts(frames: DataFrame) -> DataFrame:
+ALL_FACTS = (
+    "is_object",
+    "frame_type",
+    "symbol_id",
+    "has_symbol_key",
+    "has_price_key",
+    "time_exchange",
+    "price",
+    "size",
+)
+
+
+def frame_facts(frames: DataFrame, wanted: Sequence[str] = ALL_FACTS) -> DataFrame:
     """Parse each frame once and expose the facts the feed rules need.
 
-    Columns: seq, frame, is_object, frame_type (text if a JSON string),
-    symbol_id (text if a JSON string), has_symbol_key, has_price_key,
-    time_exchange (text if a JSON string), price, size (doubles or NULL),
-    price_ok, size_ok (JSON number or numeric string), plus any other input
-    column passed through unchanged.
+    Columns: the input columns, then those of ``wanted`` among is_object,
+    frame_type (text if a JSON string), symbol_id (text if a JSON string),
+    has_symbol_key, has_price_key, time_exchange (text if a JSON string),
+    price and size (doubles or NULL); with price and size also price_ok and
+    size_ok (a JSON number or numeric string).  Facts not wanted are not
+    computed.
     """
     parsed = J.evaluate_once(frames, frames.columns, {"_obj": J.parse_json_object(F.col("frame"))})
     o = F.col("_obj")
@@ -67,21 +82,21 @@ def frame_facts(frames: DataFrame) -> DataFrame:
     price = J.numeric_value(kinds["price"], F.col("_v_price"))
     size = J.numeric_value(kinds["size"], F.col("_v_size"))
     facts = {
-        "is_object": F.col("is_object"),
-        "frame_type": text_if_string("type"),
-        "symbol_id": text_if_string("symbol_id"),
-        "has_symbol_key": kinds["symbol_id"] != J.MISSING,
-        "has_price_key": kinds["price"] != J.MISSING,
-        "time_exchange": text_if_string("time_exchange"),
-        "price": price,
-        "size": size,
+        "is_object": lambda: F.col("is_object"),
+        "frame_type": lambda: text_if_string("type"),
+        "symbol_id": lambda: text_if_string("symbol_id"),
+        "has_symbol_key": lambda: kinds["symbol_id"] != J.MISSING,
+        "has_price_key": lambda: kinds["price"] != J.MISSING,
+        "time_exchange": lambda: text_if_string("time_exchange"),
+        "price": lambda: price,
+        "size": lambda: size,
     }
-    return J.evaluate_once(fields, frames.columns, facts).withColumns(
-        {
-            "price_ok": F.col("price").isNotNull(),
-            "size_ok": F.col("size").isNotNull(),
-        }
-    )
+    computed = J.evaluate_once(fields, frames.columns, {n: facts[n]() for n in ALL_FACTS if n in wanted})
+    if "price" in wanted and "size" in wanted:
+        computed = computed.withColumns(
+            {"price_ok": F.col("price").isNotNull(), "size_ok": F.col("size").isNotNull()}
+        )
+    return computed
 
 
 def active_values(subscriptions: DataFrame, kind: str) -> DataFrame:
@@ -147,7 +162,8 @@ def classify_frames(frames: DataFrame, subscriptions: DataFrame) -> DataFrame:
 
 def subscribed_frames(frames: DataFrame, subscriptions: DataFrame) -> DataFrame:
     """Frames that match an active data type and an active symbol, one per seq."""
-    scoped = with_scope(frame_facts(frames), subscriptions)
+    facts = frame_facts(frames, ("is_object", "frame_type", "symbol_id"))
+    scoped = with_scope(facts, subscriptions)
     return scoped.where("in_scope").select("seq", "frame").dropDuplicates(["seq"])
 
 
@@ -190,7 +206,7 @@ def feed_rejects(classified: DataFrame) -> DataFrame:
 
 def filter_trade_shaped(frames: DataFrame) -> DataFrame:
     """Frames that are JSON objects with both a ``symbol_id`` and a ``price`` key (even if null)."""
-    facts = frame_facts(frames)
+    facts = frame_facts(frames, ("has_symbol_key", "has_price_key"))
     return facts.where(F.col("has_symbol_key") & F.col("has_price_key")).select(*frames.columns)
 
 
@@ -226,7 +242,7 @@ def normalize_trades(frames: DataFrame) -> DataFrame:
 
 def frame_type_counts(frames: DataFrame) -> DataFrame:
     """Distinct seqs per frame class: the type text, ``(none)`` or ``malformed``."""
-    facts = frame_facts(frames)
+    facts = frame_facts(frames, ("is_object", "frame_type"))
     frame_class = (
         F.when(~F.col("is_object"), F.lit(MALFORMED_CLASS))
         .when(F.col("frame_type").isNotNull(), F.col("frame_type"))
