@@ -120,6 +120,7 @@ def _records(spark, values):
 
 
 def test_topic_coercion_and_reasons(spark):
+    # Made-up record values, one per decoding rule.
     values = [
         '{"assetId":7,"price":"1.5","timestamp":"2024-09-20T12:00:00Z","size":1}',
         '{"assetId":true,"price":"NaN","timestamp":"2024-09-20T12:00:00Z","size":1}',
@@ -157,6 +158,7 @@ def test_topic_coercion_and_reasons(spark):
 
 
 def test_ingest_replay_and_cross_batch_overwrite(spark, scratch):
+    # Made-up records: the second batch overwrites A and is then replayed.
     store = TradeStore(spark, f"{scratch}/store").ensure()
     first = _records(spark, ['{"assetId":"A","price":1,"timestamp":"2024-09-20T12:00:00Z","size":1}'])
     second = _records(

@@ -18,6 +18,7 @@ from tradeflow.sources.topic import Topic, topic_records
 
 
 def _random_trades(n, seed=7):
+    # Made-up trades with extreme doubles, odd asset text and 0/3/6 fraction digits.
     rng = random.Random(seed)
     rows = []
     for seq in range(n):
