@@ -164,3 +164,28 @@ def test_reject_summary(spark, tables, which):
             counts[("ingest", reason)] += 1
     actual = {(r["stage"], r["reason"]): r["rejects"] for r in jobs.reject_summary(spark, folder).collect()}
     assert actual == dict(counts)
+
+
+def test_results_do_not_depend_on_session_time_zone(spark, tables):
+    folder = tables["odd"]
+    expected_store = B.ingest_current(_records(folder))
+    previous = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "Asia/Kolkata")
+    try:
+        actual = [tuple(r) for r in jobs.ingest_topic_batch(spark, folder).collect()]
+        lateness = {r["assetId"]: r["max_lag_ms"] for r in jobs.lateness_profile(spark, folder).collect()}
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", previous)
+    daily_utc = sorted(map(tuple, jobs.daily_symbol_report(spark, folder).collect()))
+    assert same_rows(actual, [(k, p, ms, s) for k, (p, ms, s) in expected_store.items()])
+    worst = {}
+    for reason, t, _raw, append_ms, _ts in B.topic_outcomes(_records(folder)).values():
+        if reason is None:
+            worst[t[0]] = max(worst.get(t[0], append_ms - t[4]), append_ms - t[4])
+    assert lateness == worst
+    spark.conf.set("spark.sql.session.timeZone", "Pacific/Honolulu")
+    try:
+        shifted = sorted(map(tuple, jobs.daily_symbol_report(spark, folder).collect()))
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", previous)
+    assert same_rows(shifted, daily_utc)
