@@ -271,6 +271,11 @@ def latest_trade_per_symbol(spark: SparkSession, folder: str) -> DataFrame:
     return reports.latest_trade_per_symbol(_current(spark, folder))
 
 
+def symbol_minute_bars(spark: SparkSession, folder: str) -> DataFrame:
+    """Per symbol and UTC minute: open, high, low, close price and total size of current trades."""
+    return reports.symbol_minute_bars(_current(spark, folder))
+
+
 def overwrite_audit(spark: SparkSession, folder: str) -> DataFrame:
     """Row keys with two or more puts, the winner and the size the others lost."""
     return reports.overwrite_audit(_trade_log(spark, folder))
@@ -374,6 +379,17 @@ LATEST_TRADE_PER_SYMBOL_SQL = f"""
     QUALIFY row_number() OVER (PARTITION BY symbol ORDER BY "timestamp" DESC, seq DESC) = 1
 """
 
+SYMBOL_MINUTE_BARS_SQL = f"""
+    SELECT symbol, CAST(floor("timestamp" / 60000) * 60000 AS BIGINT) AS bar_start_ms,
+           count(*) AS trades,
+           first(price ORDER BY "timestamp", seq) AS open,
+           max(price) AS high, min(price) AS low,
+           first(price ORDER BY "timestamp" DESC, seq DESC) AS close,
+           sum(size) AS total_size
+    FROM ({CURRENT_ROWS_SQL})
+    GROUP BY ALL
+"""
+
 OVERWRITE_AUDIT_SQL = """
     WITH puts AS (SELECT DISTINCT seq, row_key, price, size FROM trade_log),
     ranked AS (
@@ -410,6 +426,7 @@ REFERENCE_SQL = {
     "symbol_report": SYMBOL_REPORT_SQL,
     "daily_symbol_report": DAILY_SYMBOL_REPORT_SQL,
     "latest_trade_per_symbol": LATEST_TRADE_PER_SYMBOL_SQL,
+    "symbol_minute_bars": SYMBOL_MINUTE_BARS_SQL,
     "overwrite_audit": OVERWRITE_AUDIT_SQL,
     "volume_undercount": VOLUME_UNDERCOUNT_SQL,
 }

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 QUANTILES = (0.05, 0.5, 0.95)
+MILLIS_PER_MINUTE = 60_000
 
 
 def report_figures(current: DataFrame) -> DataFrame:
@@ -59,6 +60,26 @@ def latest_trade_per_symbol(current: DataFrame) -> DataFrame:
     return current.groupBy("symbol").agg(latest.alias("_t")).select("symbol", "_t.*")
 
 
+def symbol_minute_bars(current: DataFrame) -> DataFrame:
+    """Per symbol and UTC minute of exchange time: trades, open, high, low, close and total size.
+
+    open and close are the prices of the earliest and latest trade in the
+    minute by exchange time, ties broken by seq; bar_start_ms is the minute's
+    start in epoch milliseconds.
+    """
+    minute = F.floor(F.col("timestamp") / F.lit(MILLIS_PER_MINUTE))
+    start = (minute * F.lit(MILLIS_PER_MINUTE)).cast("bigint")
+    order = F.struct("timestamp", "seq")
+    return current.groupBy("symbol", start.alias("bar_start_ms")).agg(
+        F.count(F.lit(1)).alias("trades"),
+        F.min_by("price", order).alias("open"),
+        F.max("price").alias("high"),
+        F.min("price").alias("low"),
+        F.max_by("price", order).alias("close"),
+        F.sum("size").alias("total_size"),
+    )
+
+
 def key_puts(log: DataFrame) -> DataFrame:
     """Per row key over distinct puts: puts, put_size, winning seq, price and size.
 
