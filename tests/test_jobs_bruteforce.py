@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import calendar
 import math
 import os
 from collections import Counter
@@ -189,3 +190,23 @@ def test_results_do_not_depend_on_session_time_zone(spark, tables):
     finally:
         spark.conf.set("spark.sql.session.timeZone", previous)
     assert same_rows(shifted, daily_utc)
+
+
+@pytest.mark.parametrize("which", FOLDERS)
+def test_feed_gap_report(spark, tables, which):
+    folder = tables[which]
+    frames = B.read_rows(_t(folder, "feed_frames"), ["seq", "received_at", "frame"])
+    types, symbols = B.active_sets(_subs(folder))
+    hours = {}
+    for r in B.distinct_by(frames, lambda r: r["seq"]):
+        outcome, _trade = B.classify_frame(r["frame"], types, symbols)
+        ts = r["received_at"]
+        ms = calendar.timegm(ts.utctimetuple()) * 1000 + ts.microsecond // 1000
+        hour = ms // 3_600_000 * 3_600_000
+        counts = hours.setdefault(hour, [0, 0, 0, 0])
+        counts[0] += 1
+        slot = 1 if outcome == "published" else 3 if outcome == "out_of_scope" else 2
+        counts[slot] += 1
+    expected = [(h, *c) for h, c in hours.items()]
+    actual = [tuple(r) for r in jobs.feed_gap_report(spark, folder).collect()]
+    assert same_rows(actual, expected)

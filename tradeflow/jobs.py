@@ -117,6 +117,12 @@ def feed_rejects(spark: SparkSession, folder: str) -> DataFrame:
     return feed_ops.feed_rejects(classified)
 
 
+def feed_gap_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Per UTC hour of capture time: frames received, published, rejected and out of scope."""
+    classified = feed_ops.classify_frames(_frames(spark, folder), _subscriptions(spark, folder))
+    return feed_ops.feed_gap_report(classified)
+
+
 def feed_to_topic(spark: SparkSession, folder: str) -> DataFrame:
     """Publish in-scope trades to an offline topic, write rejects; return the published messages."""
     paths = _pipeline_paths(spark, "feed-to-topic")

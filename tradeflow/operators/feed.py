@@ -253,3 +253,30 @@ def frame_type_counts(frames: DataFrame) -> DataFrame:
         .groupBy("frame_type")
         .agg(F.count_distinct("seq").alias("frames"))
     )
+
+
+MILLIS_PER_HOUR = 3_600_000
+
+
+def feed_gap_report(classified: DataFrame) -> DataFrame:
+    """Per UTC hour of capture time: frames received, published, rejected and out of scope.
+
+    Hours with few frames or a burst of rejects point at feed outages.  Copies
+    under one seq count once: the narrow (seq, hour, outcome) rows are
+    de-duplicated on seq before the per-hour counts, which combine partially.
+    """
+    hour_index = F.floor(F.unix_millis(F.col("received_at")) / F.lit(MILLIS_PER_HOUR))
+    hour = (hour_index * F.lit(MILLIS_PER_HOUR)).cast("bigint")
+    outcome = (
+        F.when(F.col("published"), F.lit("published"))
+        .when(F.col("reason").isNotNull(), F.lit("rejected"))
+        .otherwise(F.lit("out_of_scope"))
+    )
+    per_frame = classified.select("seq", hour.alias("hour_start_ms"), outcome.alias("outcome"))
+    per_frame = per_frame.dropDuplicates(["seq"])
+    return per_frame.groupBy("hour_start_ms").agg(
+        F.count(F.lit(1)).alias("frames"),
+        F.count(F.when(F.col("outcome") == "published", 1)).alias("published"),
+        F.count(F.when(F.col("outcome") == "rejected", 1)).alias("rejected"),
+        F.count(F.when(F.col("outcome") == "out_of_scope", 1)).alias("out_of_scope"),
+    )
