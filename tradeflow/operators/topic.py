@@ -159,6 +159,7 @@ def accepted_puts(facts: DataFrame) -> DataFrame:
         F.col("timestamp").alias("arrived_at"),
         F.col("partition").alias("source_partition"),
         F.lit(None).cast("bigint").alias("ingest_batch"),
+        F.lit(None).cast("bigint").alias("write_id"),
     )
 
 

@@ -54,13 +54,24 @@ TRADE_LOG_SCHEMA = T.StructType(
 
 # Extra columns the store keeps: for puts that came from a topic, the broker
 # append time and partition rank ahead of the offset (kept in ``seq``); for
-# puts written by a streaming job, the micro-batch that wrote them.
+# puts written by a streaming job, the micro-batch that wrote them; and the
+# id of the append that wrote them, which tells compacted puts from newer ones.
 STORE_LOG_SCHEMA = T.StructType(
     list(TRADE_LOG_SCHEMA.fields)
     + [
         T.StructField("arrived_at", T.TimestampType(), True),
         T.StructField("source_partition", T.IntegerType(), True),
         T.StructField("ingest_batch", T.LongType(), True),
+        T.StructField("write_id", T.LongType(), True),
+    ]
+)
+
+# One row per compaction of a store: the last append it covers and its folder.
+SNAPSHOT_MANIFEST_SCHEMA = T.StructType(
+    [
+        T.StructField("cut", T.LongType(), False),
+        T.StructField("version", T.StringType(), False),
+        T.StructField("created_at", T.TimestampType(), True),
     ]
 )
 

@@ -6,21 +6,31 @@ latest put per row key.  Appending is the only write, so a replayed batch is
 harmless: its puts carry the same arrival order as the first time and the
 view resolves them to the same rows, with no ``MERGE`` and no streaming state.
 
-For repeated queries the view can be compacted into a snapshot table
-(``write_snapshot``); snapshots are written to a fresh folder per run and the
-catalog name is re-pointed, so a rerun replaces the snapshot atomically
-without deleting the earlier files.
+Every append is stamped with an increasing ``write_id``.  ``compact`` writes
+the current rows of all appends up to a cut into a snapshot folder and
+records it in a small manifest; ``current`` then reads the newest snapshot
+and merges only the appends after its cut (the tail): snapshot rows whose key
+the tail does not touch are taken as they are, and the touched keys are
+resolved over their snapshot row plus the tail.  The tail is small between
+compactions, so this is a broadcast join and a small aggregate instead of a
+shuffle of the whole log.  Compaction assumes one writer per store (appends
+and compactions from one job), so write ids increase in commit order.
+
+Snapshots of a seven-column put log for other readers are written with
+``write_snapshot``: a fresh folder per run, never deleting earlier files.
 """
 
 from __future__ import annotations
 
+import time
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tradeflow.operators.latest import STORE_ORDER, current_trades, latest_per_key
-from tradeflow.schemas import STORE_LOG_SCHEMA, TRADE_LOG_SCHEMA
+from tradeflow.schemas import SNAPSHOT_MANIFEST_SCHEMA, STORE_LOG_SCHEMA, TRADE_LOG_SCHEMA
 
 LOG_COLUMNS = STORE_LOG_SCHEMA.names
 PARTITION_COLUMN = "trade_date"
@@ -33,12 +43,15 @@ def as_store_puts(trade_log: DataFrame) -> DataFrame:
         F.lit(None).cast("timestamp").alias("arrived_at"),
         F.lit(None).cast("int").alias("source_partition"),
         F.lit(None).cast("bigint").alias("ingest_batch"),
+        F.lit(None).cast("bigint").alias("write_id"),
     )
 
 
 class TradeStore:
     """The put log under ``path`` and the current rows derived from it."""
 
+    _last_write_id = 0
+
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path.rstrip("/")
@@ -47,23 +60,75 @@ class TradeStore:
     def log_path(self) -> str:
         return f"{self.path}/log"
 
+    @property
+    def manifest_path(self) -> str:
+        return f"{self.path}/snapshots/manifest"
+
     def ensure(self) -> "TradeStore":
-        """Create an empty log if absent; an existing log is left untouched."""
+        """Create an empty log and manifest if absent; existing ones are left untouched."""
         empty = self.spark.createDataFrame([], STORE_LOG_SCHEMA)
         empty.write.mode("ignore").partitionBy(PARTITION_COLUMN).parquet(self.log_path)
+        self.spark.createDataFrame([], SNAPSHOT_MANIFEST_SCHEMA).write.mode("ignore").parquet(self.manifest_path)
         return self
 
+    @classmethod
+    def _next_write_id(cls) -> int:
+        now = time.time_ns() // 1_000_000
+        cls._last_write_id = max(now, cls._last_write_id + 1)
+        return cls._last_write_id
+
     def append(self, puts: DataFrame) -> None:
-        """Append puts (store log columns).  A later arrival wins when read back."""
-        puts.select(*LOG_COLUMNS).write.mode("append").partitionBy(PARTITION_COLUMN).parquet(self.log_path)
+        """Append puts (store log columns) as one write.  A later arrival wins when read back."""
+        stamped = puts.withColumn("write_id", F.lit(self._next_write_id()).cast("bigint"))
+        stamped.select(*LOG_COLUMNS).write.mode("append").partitionBy(PARTITION_COLUMN).parquet(self.log_path)
 
     def log(self) -> DataFrame:
         """Every put ever appended, copies included."""
         return self.spark.read.schema(STORE_LOG_SCHEMA).parquet(self.log_path).select(*LOG_COLUMNS)
 
+    def _appended_after(self, cut: int) -> DataFrame:
+        return self.log().where(F.coalesce(F.col("write_id"), F.lit(-1)) > cut)
+
+    def latest_snapshot(self) -> tuple[int, str] | None:
+        """(cut, folder) of the newest compaction, or None before the first one."""
+        try:
+            manifest = self.spark.read.schema(SNAPSHOT_MANIFEST_SCHEMA).parquet(self.manifest_path)
+        except AnalysisException:
+            return None
+        newest = manifest.orderBy(F.desc("cut"), F.desc("created_at")).select("cut", "version").first()
+        return None if newest is None else (newest["cut"], newest["version"])
+
+    def compact(self) -> str:
+        """Write the current rows of every append so far as a snapshot; return its folder."""
+        self.ensure()
+        log = self.log()
+        cut = log.agg(F.coalesce(F.max("write_id"), F.lit(-1))).first()[0]
+        covered = log.where(F.coalesce(F.col("write_id"), F.lit(-1)) <= cut)
+        version = f"{self.path}/snapshots/version={uuid.uuid4().hex}"
+        rows = latest_per_key(covered, order=STORE_ORDER).select(*LOG_COLUMNS)
+        rows.write.mode("errorifexists").partitionBy(PARTITION_COLUMN).parquet(version)
+        entry = self.spark.createDataFrame([(cut, version)], "cut BIGINT, version STRING")
+        entry.withColumn("created_at", F.current_timestamp()).write.mode("append").parquet(self.manifest_path)
+        return version
+
     def current(self) -> DataFrame:
-        """One row per row key: the latest put by (arrival time, partition, seq)."""
-        return latest_per_key(self.log(), order=STORE_ORDER)
+        """One row per row key: the latest put by (arrival time, partition, seq).
+
+        Before any compaction this aggregates the whole log; afterwards it
+        merges the newest snapshot with the appends after its cut.
+        """
+        snapshot = self.latest_snapshot()
+        if snapshot is None:
+            return latest_per_key(self.log(), order=STORE_ORDER)
+        cut, version = snapshot
+        rows = self.spark.read.schema(STORE_LOG_SCHEMA).parquet(version).select(*LOG_COLUMNS)
+        tail = self._appended_after(cut)
+        touched = tail.select("row_key").distinct()
+        untouched = rows.join(touched, "row_key", "left_anti")
+        resolved = latest_per_key(
+            rows.join(touched, "row_key", "left_semi").unionByName(tail), order=STORE_ORDER
+        )
+        return untouched.select(*LOG_COLUMNS).unionByName(resolved.select(*LOG_COLUMNS))
 
 
 def upsert_trades(puts: DataFrame, store: TradeStore) -> None:
