@@ -74,3 +74,36 @@ def test_cells_round_trip_on_put_log(spark, tables):
     cells = export_cells(current).withColumn("version", F.lit(1).cast("bigint"))
     back = import_cells(cells).withColumnRenamed("assetId", "row_key")
     assert sorted(map(tuple, back.collect())) == sorted(map(tuple, current.collect()))
+
+
+def _instant_texts(n, seed=11):
+    # Made-up time texts around the accepted form: valid ones, impossible dates and times,
+    # fraction digits from 0 to 10, and wrong separators or zone markers.
+    rng = random.Random(seed)
+    texts = ["2024-02-29T00:00:00Z", "2023-02-29T00:00:00Z", "2026-12-31T23:59:59.999999999Z", "1970-01-01T00:00:00Z"]
+    for _ in range(n):
+        year = rng.choice([1969, 1970, 2000, 2023, 2024, 2026, 9999])
+        parts = [
+            f"{year:04d}",
+            f"{rng.choice([1, 2, 6, 12, 13, 0]):02d}",
+            f"{rng.choice([1, 28, 29, 30, 31, 32, 0]):02d}",
+            f"{rng.choice([0, 12, 23, 24]):02d}",
+            f"{rng.choice([0, 59, 60]):02d}",
+            f"{rng.choice([0, 30, 59, 60, 61]):02d}",
+        ]
+        digits = rng.randint(0, 10)
+        fraction = "" if digits == 0 else "." + "".join(rng.choice("0123456789") for _ in range(digits))
+        sep = rng.choice(["T", "T", "T", " ", "t"])
+        zone = rng.choice(["Z", "Z", "Z", "z", "", "+00:00"])
+        texts.append(f"{parts[0]}-{parts[1]}-{parts[2]}{sep}{parts[3]}:{parts[4]}:{parts[5]}{fraction}{zone}")
+    return texts
+
+
+def test_instant_parser_matches_brute_force(spark):
+    texts = _instant_texts(2000)
+    df = spark.createDataFrame([(t,) for t in texts], "t string")
+    from tradeflow.functions.instants import instant_millis
+
+    got = {r["t"]: r["ms"] for r in df.select("t", instant_millis(F.col("t")).alias("ms")).collect()}
+    for text in texts:
+        assert got[text] == B.instant_millis(text), text
