@@ -210,3 +210,25 @@ def test_feed_gap_report(spark, tables, which):
     expected = [(h, *c) for h, c in hours.items()]
     actual = [tuple(r) for r in jobs.feed_gap_report(spark, folder).collect()]
     assert same_rows(actual, expected)
+
+
+@pytest.mark.parametrize("which", FOLDERS)
+def test_subscription_coverage(spark, tables, which):
+    folder = tables[which]
+    frames, subs = _frames(folder), _subs(folder)
+    types, symbols = B.active_sets(subs)
+    seen = {s: [0, 0, set()] for s in symbols}
+    for r in B.distinct_by(frames, lambda r: r["seq"]):
+        outcome, trade = B.classify_frame(r["frame"], types, symbols)
+        if outcome in ("malformed_json", "out_of_scope"):
+            continue
+        obj = B.parse_object(r["frame"])
+        entry = seen[obj["symbol_id"]]
+        entry[0] += 1
+        if outcome == "published":
+            entry[1] += 1
+            if B.instant_millis(trade[2]) is not None:
+                entry[2].add(trade[2])
+    expected = [(s, a, b, len(c)) for s, (a, b, c) in seen.items()]
+    actual = [tuple(r) for r in jobs.subscription_coverage(spark, folder).collect()]
+    assert same_rows(actual, expected)

@@ -123,6 +123,13 @@ def feed_gap_report(spark: SparkSession, folder: str) -> DataFrame:
     return feed_ops.feed_gap_report(classified)
 
 
+def subscription_coverage(spark: SparkSession, folder: str) -> DataFrame:
+    """Per active subscribed symbol: in-scope frames, published trades and rows they store."""
+    subscriptions = _subscriptions(spark, folder)
+    classified = feed_ops.classify_frames(_frames(spark, folder), subscriptions)
+    return feed_ops.subscription_coverage(classified, subscriptions)
+
+
 def feed_to_topic(spark: SparkSession, folder: str) -> DataFrame:
     """Publish in-scope trades to an offline topic, write rejects; return the published messages."""
     paths = _pipeline_paths(spark, "feed-to-topic")

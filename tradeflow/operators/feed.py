@@ -28,6 +28,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tradeflow.functions import jsonfields as J
+from tradeflow.functions.instants import instant_millis
 
 FEED_STAGE = "feed"
 
@@ -280,3 +281,36 @@ def feed_gap_report(classified: DataFrame) -> DataFrame:
         F.count(F.when(F.col("outcome") == "rejected", 1)).alias("rejected"),
         F.count(F.when(F.col("outcome") == "out_of_scope", 1)).alias("out_of_scope"),
     )
+
+
+def subscription_coverage(classified: DataFrame, subscriptions: DataFrame) -> DataFrame:
+    """Per active subscribed symbol: in-scope frames seen, trades published, rows they store.
+
+    ``stored_rows`` counts the distinct row keys of published trades whose time
+    text is a valid instant, i.e. the current rows the ingest stage keeps for
+    the symbol.  Symbols without any frame appear with zeros.  Copies under one
+    seq count once; the per-symbol counts combine partially before their
+    shuffle, and the subscribed symbols, a small configuration list, are
+    joined last.
+    """
+    valid_time = instant_millis(F.col("time_exchange")).isNotNull()
+    per_frame = (
+        classified.where("in_scope")
+        .select(
+            "seq",
+            "symbol_id",
+            F.col("published"),
+            F.when(F.col("published") & valid_time, F.col("time_exchange")).alias("stored_time"),
+        )
+        .dropDuplicates(["seq"])
+    )
+    counts = per_frame.groupBy("symbol_id").agg(
+        F.count(F.lit(1)).alias("frames"),
+        F.count(F.when(F.col("published"), 1)).alias("published"),
+        F.count_distinct("stored_time").alias("stored_rows"),
+    )
+    symbols = active_values(subscriptions, SYMBOL_KIND).select(F.col("value").alias("symbol_id"))
+    return symbols.join(counts, "symbol_id", "left").select(
+        F.col("symbol_id").alias("symbol"),
+        *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c) for c in ("frames", "published", "stored_rows")],
+    )
