@@ -5,6 +5,23 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tradeflow.operators.feed import FEED_STAGE, feed_rejects
+from tradeflow.operators.topic import INGEST_STAGE, topic_rejects
+
+
+def rejected_records(classified: DataFrame, stage: str) -> DataFrame:
+    """Records a stage drops, one row each with its reason.
+
+    ``stage`` ``feed`` takes classified frames (``classify_frames``) and gives
+    (seq, stage, reason, raw); ``ingest`` takes record facts
+    (``message_facts``) and gives (topic, partition, offset, stage, reason, raw).
+    """
+    if stage == FEED_STAGE:
+        return feed_rejects(classified)
+    if stage == INGEST_STAGE:
+        return topic_rejects(classified)
+    raise ValueError(f"unknown stage {stage!r}; expected {FEED_STAGE!r} or {INGEST_STAGE!r}")
+
 
 def reject_counts(*rejects: DataFrame) -> DataFrame:
     """Rejects per (stage, reason), from per-record reject tables of any stage.
