@@ -254,3 +254,25 @@ def test_topic_keyed_by_row_spreads_partitions_and_keeps_winners(spark, scratch)
     keys = records.select(F.col("key").cast("string").alias("k"), "partition").distinct().collect()
     assert len({r["k"] for r in keys}) == len(keys)  # one partition per row key
     assert {r["k"] for r in keys} >= {"X_BTC_2024-09-20T12:00:00.1234567Z"}
+
+
+def test_subscription_edge_cases(spark):
+    now = dt.datetime(2024, 9, 1)
+    frames = _trade_frames(spark)
+    # no active entry at all: every object is out of scope, only malformed frames are reported
+    nothing = spark.createDataFrame([(1, "data_type", "trade", False, now)], SUBSCRIPTION_SCHEMA)
+    classified = feed_ops.classify_frames(frames, nothing)
+    assert {r["seq"]: r["reason"] for r in feed_ops.feed_rejects(classified).collect()} == {12: "malformed_json"}
+    assert feed_ops.published_trades(classified).count() == 0
+    # a symbol listed twice, once inactive, still counts as subscribed, and only once
+    twice = spark.createDataFrame(
+        [
+            (1, "data_type", "trade", True, now),
+            (2, "symbol_id", "X_BTC", True, now),
+            (3, "symbol_id", "X_BTC", False, now),
+            (4, "symbol_id", "X_BTC", True, now),
+        ],
+        SUBSCRIPTION_SCHEMA,
+    )
+    published = sorted(r["seq"] for r in feed_ops.published_trades(feed_ops.classify_frames(frames, twice)).collect())
+    assert published == [0, 1, 2, 3, 4, 13]
