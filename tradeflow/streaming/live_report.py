@@ -12,12 +12,14 @@ and then overwritten leaves the total exact again.
 
 Replays are safe: puts carry the id of the micro-batch that wrote them and a
 batch only treats puts of earlier batches as "before", so running batch ``b``
-again computes the same figures row, which is stored under ``b``.
+again computes the same figures row, which is stored under ``b``.  Figures are
+partitioned by batch id, so a batch reads only its predecessor's row.
 """
 
 from __future__ import annotations
 
 from pyspark import StorageLevel
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -99,8 +101,27 @@ def figures_of(state: DataFrame) -> DataFrame:
     )
 
 
+def _read_figures(spark: SparkSession, figures_path: str, batch_id: int | None = None) -> DataFrame:
+    reader = spark.read.schema(FIGURES_SCHEMA).option("basePath", figures_path)
+    if batch_id is None:
+        return reader.parquet(figures_path)
+    return reader.parquet(f"{figures_path}/batch_id={batch_id}")
+
+
 def _previous_state(spark: SparkSession, figures_path: str, batch_id: int) -> DataFrame:
-    figures = spark.read.schema(FIGURES_SCHEMA).parquet(figures_path).where(F.col("batch_id") < batch_id)
+    """State after the micro-batch before ``batch_id``.
+
+    Batch ids of a query are consecutive, so only that batch's partition is
+    read; if it is missing, the newest earlier batch is looked up instead.
+    """
+    figures = None
+    if batch_id > 0:
+        try:
+            figures = _read_figures(spark, figures_path, batch_id - 1)
+        except AnalysisException:
+            figures = None
+    if figures is None:
+        figures = _read_figures(spark, figures_path).where(F.col("batch_id") < batch_id)
     newest = F.max_by(F.struct(*STATE_COLUMNS), "batch_id")
     return figures.agg(newest.alias("_s")).select(*[F.col(f"_s.{c}").alias(c) for c in STATE_COLUMNS])
 
@@ -133,7 +154,7 @@ def apply_batch(
             "total_size",
             F.current_timestamp().alias("computed_at"),
         )
-        figures.write.mode("append").parquet(figures_path)
+        figures.write.mode("append").partitionBy("batch_id").parquet(figures_path)
         store.append(puts)
         topic_rejects(facts).write.mode("append").parquet(rejects_path)
     finally:
@@ -155,7 +176,7 @@ def start_live_report(
     """
     spark = records.sparkSession
     store.ensure()
-    spark.createDataFrame([], FIGURES_SCHEMA).write.mode("ignore").parquet(figures_path)
+    spark.createDataFrame([], FIGURES_SCHEMA).write.mode("ignore").partitionBy("batch_id").parquet(figures_path)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         apply_batch(spark, batch, batch_id, store, rejects_path, figures_path)
@@ -169,6 +190,6 @@ def start_live_report(
 
 def latest_figures(spark: SparkSession, figures_path: str) -> DataFrame:
     """The figures after the newest completed micro-batch: one row, avg_price and total_size."""
-    figures = spark.read.schema(FIGURES_SCHEMA).parquet(figures_path)
+    figures = _read_figures(spark, figures_path)
     newest = F.max_by(F.struct("avg_price", "total_size"), "batch_id")
     return figures.agg(newest.alias("_f")).select("_f.avg_price", "_f.total_size")
