@@ -87,7 +87,9 @@ class TradeStore:
         return self.spark.read.schema(STORE_LOG_SCHEMA).parquet(self.log_path).select(*LOG_COLUMNS)
 
     def _appended_after(self, cut: int) -> DataFrame:
-        return self.log().where(F.coalesce(F.col("write_id"), F.lit(-1)) > cut)
+        # A plain comparison reaches the Parquet reader, which skips files of older writes by
+        # their statistics; puts without a write id are older than any cut.
+        return self.log().where(F.col("write_id") > F.lit(cut))
 
     def latest_snapshot(self) -> tuple[int, str] | None:
         """(cut, folder) of the newest compaction, or None before the first one."""
@@ -103,7 +105,7 @@ class TradeStore:
         self.ensure()
         log = self.log()
         cut = log.agg(F.coalesce(F.max("write_id"), F.lit(-1))).first()[0]
-        covered = log.where(F.coalesce(F.col("write_id"), F.lit(-1)) <= cut)
+        covered = log.where(F.col("write_id").isNull() | (F.col("write_id") <= F.lit(cut)))
         version = f"{self.path}/snapshots/version={uuid.uuid4().hex}"
         rows = latest_per_key(covered, order=STORE_ORDER).select(*LOG_COLUMNS)
         rows.write.mode("errorifexists").partitionBy(PARTITION_COLUMN).parquet(version)
