@@ -276,3 +276,23 @@ def test_subscription_edge_cases(spark):
     )
     published = sorted(r["seq"] for r in feed_ops.published_trades(feed_ops.classify_frames(frames, twice)).collect())
     assert published == [0, 1, 2, 3, 4, 13]
+
+
+def test_named_entry_points(spark, scratch):
+    from tradeflow.operators.rejects import rejected_records
+    from tradeflow.sources.store import scan_trades, upsert_trades
+
+    classified = feed_ops.classify_frames(_trade_frames(spark), _subscriptions(spark))
+    assert rejected_records(classified, "feed").count() == len(EXPECTED_FEED_REASONS)
+    facts = topic_ops.message_facts(_records(spark, ["", '{"assetId":"A","price":1,"timestamp":"x","size":1}']))
+    assert {r["reason"] for r in rejected_records(facts, "ingest").collect()} == {"malformed_json", "bad_timestamp"}
+    with pytest.raises(ValueError):
+        rejected_records(facts, "other")
+
+    shaped = sorted(r["seq"] for r in feed_ops.filter_trade_shaped(_frames(spark, EDGE_FRAMES)).collect())
+    assert shaped == [0, 1, 2, 3, 4, 5, 7, 8, 9, 10, 11, 13]
+
+    store = TradeStore(spark, f"{scratch}/store").ensure()
+    good = _records(spark, ['{"assetId":"A","price":2,"timestamp":"2024-09-20T12:00:00Z","size":3}'])
+    upsert_trades(topic_ops.accepted_puts(topic_ops.message_facts(good)), store)
+    assert [tuple(r) for r in scan_trades(store).collect()] == [("A_2024-09-20T12:00:00Z", 2.0, 1726833600000, 3.0)]
