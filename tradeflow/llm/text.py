@@ -66,19 +66,15 @@ def text_slices(column: pa.Array, limit: int = SLICE_BYTES) -> Iterator[tuple[in
         first = last
 
 
-def runs(mask: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Starts and ends of the runs of true bytes; no run crosses from one text to the next."""
-    if not len(mask):
+def runs(labels: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Starts and ends of the runs of equal bytes other than zero; no run crosses from one text to the next."""
+    if not len(labels):
         return np.zeros(0, np.int64), np.zeros(0, np.int64)
-    cut = np.zeros(len(mask) + 1, bool)
+    cut = np.ones(len(labels) + 1, bool)
+    cut[1:-1] = labels[1:] != labels[:-1]
     cut[starts] = True
-    fresh = cut[:-1].copy()
-    fresh[0] = True
-    fresh[1:] |= ~mask[:-1]
-    final = cut[1:].copy()
-    final[-1] = True
-    final[:-1] |= ~mask[1:]
-    return np.flatnonzero(mask & fresh), np.flatnonzero(mask & final) + 1
+    inside = labels != 0
+    return np.flatnonzero(inside & cut[:-1]), np.flatnonzero(inside & cut[1:]) + 1
 
 
 def powers(factor: int, count: int) -> np.ndarray:
