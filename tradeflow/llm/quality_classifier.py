@@ -25,7 +25,7 @@ PASSES = 4
 THRESHOLD = 0.3
 
 # Learning rate, its smoothing, and the penalties on the sum and the squares of the weights.
-ALPHA, BETA, LASSO, RIDGE = 0.5, 1.0, 0.02, 0.02
+ALPHA, BETA, LASSO, RIDGE = 2.0, 1.0, 0.01, 0.0
 
 # 1 for letters and digits, 2 for punctuation, 0 for white space.
 KINDS = np.where(NOT_SPACE, np.where(ALPHANUMERIC[LOWER], 1, 2), 0).astype(np.uint8)
@@ -54,8 +54,12 @@ def features(column: pa.Array) -> Iterator[tuple[int, int, np.ndarray, np.ndarra
 
 
 def train(examples: Iterable[tuple[np.ndarray, np.ndarray, int]], passes: int = PASSES) -> np.ndarray:
-    """Weights after going ``passes`` times over (features, values, label), following the regularised leader."""
+    """Weights after going ``passes`` times over (features, values, label), following the regularised leader.
+
+    Either label counts for half in total, however rare it is.
+    """
     examples = list(examples)
+    share = np.bincount([label for *_, label in examples], minlength=2) / max(len(examples), 1)
     lead, squares = np.zeros(FEATURES), np.zeros(FEATURES)
 
     def weights(at):
@@ -66,7 +70,7 @@ def train(examples: Iterable[tuple[np.ndarray, np.ndarray, int]], passes: int =
         for i in np.random.default_rng(turn).permutation(len(examples)):
             at, values, label = examples[i]
             now = weights(at)
-            slope = (1 / (1 + np.exp(-np.clip(now @ values, -30, 30))) - label) * values
+            slope = (1 / (1 + np.exp(-np.clip(now @ values, -30, 30))) - label) * values / (2 * share[label])
             lead[at] += slope - (np.sqrt(squares[at] + slope**2) - np.sqrt(squares[at])) / ALPHA * now
             squares[at] += slope**2
     return weights(np.arange(FEATURES))
