@@ -138,8 +138,11 @@ class Field:
         return np.exp(own - np.logaddexp.reduce(own, axis=1)[:, None])
 
     def more_spans(self, text: str, spans: list[Span]) -> list[Span]:
-        """Spans of words that the patterns left over; neighbours with one label are one span."""
-        if not TELLING.search(text):
+        """Spans of words that the patterns left over; neighbours with one label are one span.
+
+        A text in which the patterns find nothing has nothing to repeat.
+        """
+        if not spans:
             return []
         words = Words(text, spans)
         if (words.labels < LABELS - 1).all():
@@ -149,6 +152,8 @@ class Field:
         joined, found = {b for _, b in words.near.tolist()}, []
         for i in np.flatnonzero((labels < LABELS - 1) & (words.labels == LABELS - 1)).tolist():
             start, end = words.bounds[i]
+            while end > start and not text[end - 1].isalnum():
+                end -= 1
             if found and i in joined and found[-1][3] == i - 1 and found[-1][1] == labels[i]:
                 start = found.pop()[0]
             found.append((start, int(labels[i]), end, i))
