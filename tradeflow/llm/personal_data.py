@@ -214,10 +214,11 @@ def personal_data_report(spark: SparkSession, sf_dir: str) -> DataFrame:
     order = F.array(*map(F.lit, KINDS))
     ordered = lambda spans: F.sort_array(F.transform(spans, lambda s: F.struct(s["start"], F.array_position(order, s["kind"]), s["kind"], s["end"])))
     joined = lambda spans: F.array_join(F.transform(ordered(spans), lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+    number_of = lambda kind: F.size(F.filter("base", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
     every = F.concat("base", "more")
     return found.select(
         F.col("id").alias("doc_id"),
-        *(F.size(F.filter("base", lambda s, kind=kind: s["kind"] == kind)).cast("long").alias(f"n_{kind}") for kind in KINDS),
+        *map(number_of, KINDS),
         F.sha2(joined("base"), 256).alias("base_sha256"),
         joined(every).alias("spans"),
         F.size("more").cast("long").alias("n_more"),
