@@ -15,7 +15,9 @@ from __future__ import annotations
 
 import os
 import struct
+from array import array
 from collections.abc import Iterator
+from functools import lru_cache
 from zlib import crc32
 
 import numpy as np
@@ -33,64 +35,70 @@ END_ID = 0
 BLOCK_IDS = 4096
 CHUNK_IDS = 1 << 17
 PACKED_SHARE = 0.95  # of a block's ids, at least, fit its width
-CACHED_PIECES = 1 << 18
+CACHED_WORDS = 5 << 18
 HEADER = struct.Struct("<IHHB")
 
-# The split rule of byte-level BPE vocabularies, and a space that does not begin a word.
+# The split rule of byte-level BPE vocabularies.
 PIECES = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
-LOOSE_SPACE = regex.compile(r" (?!\S)")
 
 
-class Encoder:
+class LooseSpace(Exception):
+    """A space that does not begin a word."""
+
+
+class Encoder(dict):
     """Ids of whole texts from the tokenizers library, each distinct word looked up once.
 
     With a byte-level BPE no token crosses from a word into the space before
-    the next one, so words are encoded one by one and kept.  Texts with loose
-    spaces, and words with rare letters or added tokens, take the library's
-    own path from end to end.  The kept words are dropped when they reach a
-    fixed number.
+    the next one, so words are encoded one by one and kept here as bytes.
+    Texts with loose spaces take the library's own path from end to end, and
+    so do words with rare letters or added tokens.  The kept words are dropped
+    when they reach a fixed number.
     """
 
     def __init__(self, path: str):
         self.library = Tokenizer.from_file(path)
-        self.added = [token.content for token in self.library.get_added_tokens_decoder().values()]
+        added = [token.content for token in self.library.get_added_tokens_decoder().values()]
+        self.spaced = ["\0", *(token for token in added if " " in token)]
+        self.rare = regex.compile("|".join(["[\u0250-\U0010FFFF]", *map(regex.escape, added)]))
         # Printable stand-ins of the 256 bytes in the vocabulary.
         plain = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
         others = [byte for byte in range(256) if byte not in plain]
         self.letters = {byte: byte for byte in plain} | {byte: 256 + i for i, byte in enumerate(others)}
-        self.words: dict[str, bytes] = {}
-        self.pieces: dict[str, bytes] = {}
-
-    def _piece(self, piece: str) -> bytes:
-        known = self.pieces.get(piece)
-        if known is None:
-            if len(self.pieces) >= CACHED_PIECES:
-                self.pieces.clear()
-            spelled = piece.encode().decode("latin-1").translate(self.letters)
-            known = np.array([token.id for token in self.library.model.tokenize(spelled)], "<u4").tobytes()
-            self.pieces[piece] = known
-        return known
 
     def _whole(self, text: str) -> bytes:
-        return np.array(self.library.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
+        return array("I", self.library.encode(text, add_special_tokens=False).ids).tobytes()
 
-    def _word(self, word: str) -> bytes:
-        if max(word, default="") >= "ɐ" or any(token in word for token in self.added):
+    def __missing__(self, word: str) -> bytes:
+        if word[:1] == " " and not word[1:2].strip():
+            raise LooseSpace
+        if self.rare.search(word):
             ids = self._whole(word)
+        elif word.strip(" ").isalpha() or len(pieces := PIECES.findall(word)) == 1:
+            spelled = word.encode().decode("latin-1").translate(self.letters)
+            ids = array("I", [token.id for token in self.library.model.tokenize(spelled)]).tobytes()
         else:
-            ids = b"".join(map(self._piece, PIECES.findall(word)))
+            ids = b"".join(map(self.__getitem__, pieces))
+        if len(self) >= CACHED_WORDS:
+            self.clear()
         if len(word) < 100:
-            if len(self.words) >= CACHED_PIECES:
-                self.words.clear()
-            self.words[word] = ids
+            self[word] = ids
         return ids
 
     def encode(self, text: str) -> np.ndarray:
-        if LOOSE_SPACE.search(text):
-            return np.frombuffer(self._whole(text), "<u4")
-        known = self.words.get
-        found = [known(word) or self._word(word) for word in text.replace(" ", "\0 ").split("\0")] if "\0" not in text else [self._whole(text)]
-        return np.frombuffer(b"".join(found), "<u4")
+        try:
+            if any(token in text for token in self.spaced):
+                raise LooseSpace
+            ids = b"".join(map(self.__getitem__, text.replace(" ", "\0 ").split("\0")))
+        except LooseSpace:
+            ids = self._whole(text)
+        return np.frombuffer(ids, np.uint32)
+
+
+@lru_cache(1)
+def encoder(path: str) -> Encoder:
+    """The Python worker's encoder, kept from task to task."""
+    return Encoder(path)
 
 
 def pack_block(ids: np.ndarray) -> bytes:
@@ -139,7 +147,7 @@ def write_tokens(documents: DataFrame, path: str, tokenizer: str, id_col: str =
     schema = f"shard int, start long, ids array<{kind}>, sizes array<long>, blocks array<int>, data binary"
 
     def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, shard, start, held, owners = Encoder(tokenizer), TaskContext.get().partitionId(), 0, [], []
+        encode, shard, start, held, owners = encoder(tokenizer).encode, TaskContext.get().partitionId(), 0, [], []
 
         def chunk() -> pa.RecordBatch:
             tokens = np.concatenate(held)
@@ -158,7 +166,7 @@ def write_tokens(documents: DataFrame, path: str, tokenizer: str, id_col: str =
         size = 0
         for batch in batches:
             for row, text in enumerate(batch.column("text")):
-                held.append(np.append(encoder.encode(text.as_py()), np.uint32(END_ID)))
+                held.append(np.append(encode(text.as_py()), np.uint32(END_ID)))
                 owners.append(batch.column("id").slice(row, 1))
                 size += len(held[-1])
                 if size >= CHUNK_IDS:
