@@ -52,8 +52,8 @@ class Encoder(dict):
     With a byte-level BPE no token crosses from a word into the space before
     the next one, so words are encoded one by one and kept here as bytes.
     Texts with loose spaces take the library's own path from end to end, and
-    so do words with rare letters or added tokens.  The kept words are dropped
-    when they reach a fixed number.
+    so do words with rare letters or added tokens.  Words are kept up to a
+    fixed number; frequent ones come early.
     """
 
     def __init__(self, path: str):
@@ -79,9 +79,7 @@ class Encoder(dict):
             ids = array("I", [token.id for token in self.library.model.tokenize(spelled)]).tobytes()
         else:
             ids = b"".join(map(self.__getitem__, pieces))
-        if len(self) >= CACHED_WORDS:
-            self.clear()
-        if len(word) < 100:
+        if len(self) < CACHED_WORDS and len(word) < 100:
             self[word] = ids
         return ids
 
@@ -108,7 +106,8 @@ def pack_block(ids: np.ndarray) -> bytes:
     fits = int(np.partition(rest.astype(np.uint32), int(PACKED_SHARE * (len(ids) - 1)))[int(PACKED_SHARE * (len(ids) - 1))])
     width = fits.bit_length()
     large = np.flatnonzero(rest >= (1 << width))
-    bits = np.unpackbits(rest.view(np.uint8)).reshape(-1, 32)[:, 32 - width :]
+    lane = 16 if width <= 16 else 32
+    bits = np.unpackbits(rest.astype(f">u{lane // 8}").view(np.uint8)).reshape(-1, lane)[:, lane - width :]
     head = HEADER.pack(least, len(ids), len(large), width)
     return head + np.packbits(bits).tobytes() + large.astype("<u2").tobytes() + rest[large].astype("<u4").tobytes()
 
@@ -117,10 +116,11 @@ def unpack_block(data: bytes, offset: int = 0) -> np.ndarray:
     least, count, exceptions, width = HEADER.unpack_from(data, offset)
     at = offset + HEADER.size
     size = (count * width + 7) // 8
-    bits = np.zeros((count, 32), np.uint8)
+    lane = 16 if width <= 16 else 32
+    bits = np.zeros((count, lane), np.uint8)
     packed = np.frombuffer(data, np.uint8, size, at)
-    bits[:, 32 - width :] = np.unpackbits(packed, count=count * width).reshape(count, width)
-    ids = np.packbits(bits).view(">u4").astype(np.uint32)
+    bits[:, lane - width :] = np.unpackbits(packed, count=count * width).reshape(count, width)
+    ids = np.packbits(bits).view(f">u{lane // 8}").astype(np.uint32)
     large = np.frombuffer(data, "<u2", exceptions, at + size)
     ids[large] = np.frombuffer(data, "<u4", exceptions, at + size + 2 * exceptions)
     return ids + np.uint32(least)
