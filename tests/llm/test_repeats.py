@@ -8,6 +8,7 @@ from collections import Counter
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from tradeflow.llm import repeats
 from tradeflow.llm.repeats import maximal_repeats, remove_repeats
 
 
@@ -52,7 +53,7 @@ def run(spark, texts, least):
     return [(r.n_bytes, sum(b - a for a, b in r.removed), bytes(r.kept)) for r in sorted(found.collect(), key=lambda r: r.id)]
 
 
-def test_removal_equals_all_windows(spark):
+def test_removal_equals_all_windows(spark, monkeypatch):
     draw = random.Random(9)
     noise = lambda n: "".join(draw.choice("abcdé ") for _ in range(n))
     passages = [noise(draw.randint(150, 900)) for _ in range(12)]
@@ -65,7 +66,8 @@ def test_removal_equals_all_windows(spark):
             parts += [noise(draw.randint(0, 300)), passage[start : draw.randint(start, len(passage))]]
         texts.append("".join(parts))
     texts += texts[:10] + [None, "", "x" * 5000, "xyz" * 300, "ab" * 205, passages[0] * 40]
-    for least in (200, 400):
+    for least, crowded in ((200, 2000), (400, 2000), (300, 5)):
+        monkeypatch.setattr(repeats, "CROWDED", crowded)
         assert run(spark, texts, least) == list(plain_removal(texts, least))
 
 

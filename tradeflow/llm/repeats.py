@@ -5,7 +5,10 @@ of the corpus, so starts of passages are dealt to many small ones.  The
 smallest hash of the grams in a start's first ``LEAST_BYTES`` is its key: equal
 passages have equal keys and meet in one array.  Neighbouring starts mostly
 share a key; such a stretch travels as one piece of text, once for all its
-exact copies, and only if its key occurs elsewhere.
+exact copies, and only if its key occurs elsewhere.  A passage that very many
+documents share brings along different text at its ends each time; such
+crowded stretches are first cut down to the starts that do repeat, by counts
+that combine before their shuffle, and then are copies of each other again.
 
 Each array sorts its suffixes and scans their common prefixes with a stack,
 which closes one interval for each repeated string.  An interval whose members
@@ -17,7 +20,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tradeflow.llm.text import materialize, prefix_sums, substring_hashes, text_slices
@@ -25,6 +28,8 @@ from tradeflow.llm.text import materialize, prefix_sums, substring_hashes, text_
 LEAST_BYTES = 400
 GRAM_BYTES = 128
 ARRAY_BYTES = 4_000_000  # of text in one suffix array, on average
+CROWDED = 2000  # different stretches with one key
+SIEVE_BITS = 22
 
 
 def _slide(values: np.ndarray, width: int, pick) -> np.ndarray:
@@ -149,6 +154,48 @@ def _repeats_in_array(pieces: list[bytes], copies: np.ndarray, counts: np.ndarra
     return piece[found], offset[found], length[found], name.view(np.int64), times[found]
 
 
+def _shared_pieces(cuts: DataFrame) -> DataFrame:
+    """Different stretches whose key occurs more than once, each with its number of copies and the place of one."""
+    shared = cuts.groupBy("key").agg(F.count("*").alias("n"), F.max("twice").alias("twice")).where("n > 1 or twice").select("key")
+    pieces = cuts.join(shared, "key", "left_semi").groupBy("key", "piece")
+    pieces = pieces.agg(F.min_by(F.struct("id", "version", "at", "count"), "version").alias("from"), F.count("*").alias("copies"))
+    return pieces.select("key", "piece", "copies", "from.*")
+
+
+def _repeated_starts(spark: SparkSession, texts: DataFrame, crowded: DataFrame, least: int) -> DataFrame:
+    """Stretches of the crowded keys again, cut down to starts whose first bytes occur more than once.
+
+    A bit table of fixed size thins the starts before the exact join.
+    """
+    sieve = np.zeros(1 << SIEVE_BITS, bool)
+    sieve[[row[0] for row in crowded.select(F.col("key").bitwiseAND((1 << SIEVE_BITS) - 1)).distinct().collect()]] = True
+    kind = texts.schema["id"].dataType.simpleString()
+
+    def task(batches):
+        for batch in batches:
+            for first, last, data, starts in text_slices(batch.column("text")):
+                owner, at, count, key, _, _ = stretches(data, starts, least)
+                dense = sieve[key & (len(sieve) - 1)] if len(key) else np.zeros(0, bool)
+                owner, at, count, key = (np.repeat(x[dense], count[dense]) for x in (owner, at, count, key))
+                same = np.flatnonzero(np.concatenate([[True], (at[1:] != at[:-1]) | (owner[1:] != owner[:-1])])) if len(at) else at
+                at = at + np.arange(len(at)) - np.repeat(same, np.diff(np.append(same, len(at))))
+                head = substring_hashes(prefix_sums(data), starts[owner] + at, starts[owner] + at + least) if len(at) else at
+                rows = pa.array(first + owner)
+                yield pa.RecordBatch.from_arrays(
+                    [batch.column("id").take(rows), batch.column("version").take(rows), pa.array(at), pa.array(key), pa.array(head.view(np.int64))],
+                    ["id", "version", "at", "key", "head"],
+                )
+
+    starts = texts.mapInArrow(task, f"id {kind}, version long, at long, key long, head long").join(crowded, "key", "left_semi")
+    starts = materialize(spark, starts, "crowded-starts")
+    repeated = starts.groupBy("head").count().where("count > 1").select("head")
+    place = F.row_number().over(Window.partitionBy("id", "version", "key").orderBy("at"))
+    joined = starts.join(repeated, "head", "left_semi").withColumn("run", F.col("at") - place)
+    heads = F.sort_array(F.collect_list(F.struct("at", "head")))["head"]
+    joined = joined.groupBy("id", "version", "key", "run").agg(F.min("at").alias("at"), F.count("*").alias("count"), F.xxhash64(heads).alias("piece"))
+    return joined.select("id", "version", "at", "count", "key", "piece", F.lit(True).alias("twice"))
+
+
 def find_repeats(spark: SparkSession, texts: DataFrame, least: int = LEAST_BYTES) -> DataFrame:
     """(id, version, spans) of (id, version, text) rows that hold passages found elsewhere too.
 
@@ -171,11 +218,12 @@ def find_repeats(spark: SparkSession, texts: DataFrame, least: int = LEAST_BYTES
 
     cuts = texts.mapInArrow(cut, f"id {kind}, version long, at long, count long, key long, piece long, twice boolean")
     cuts = materialize(spark, cuts, "stretches")
-    shared = cuts.groupBy("key").agg(F.count("*").alias("n"), F.max("twice").alias("twice")).where("n > 1 or twice").select("key")
-    pieces = cuts.join(shared, "key", "left_semi").groupBy("key", "piece").agg(
-        F.min_by(F.struct(*keys, "at", "count"), "version").alias("from"), F.count("*").alias("copies")
-    )
-    pieces = materialize(spark, pieces.select("key", "piece", "copies", "from.*"), "pieces")
+    pieces = materialize(spark, _shared_pieces(cuts), "pieces")
+    crowded = materialize(spark, pieces.groupBy("key").count().where(F.col("count") > CROWDED).select("key"), "crowded")
+    if not crowded.isEmpty():
+        trimmed = _repeated_starts(spark, texts, crowded, least)
+        cuts = materialize(spark, cuts.join(crowded, "key", "left_anti").select(trimmed.columns).union(trimmed), "stretches")
+        pieces = materialize(spark, _shared_pieces(cuts), "pieces")
     size = pieces.agg(F.sum(F.col("count") + least)).first()[0] or 0
     arrays = int(size // ARRAY_BYTES) + 1
 
