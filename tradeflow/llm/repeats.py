@@ -27,7 +27,7 @@ from tradeflow.llm.text import materialize, prefix_sums, substring_hashes, text_
 
 LEAST_BYTES = 400
 GRAM_BYTES = 128
-ARRAY_BYTES = 4_000_000  # of text in one suffix array, on average
+ARRAY_BYTES = 1_000_000  # of text in one suffix array, on average
 CROWDED = 2000  # different stretches with one key
 SIEVE_BITS = 22
 
