@@ -17,12 +17,15 @@ from pyspark.sql import functions as F
 JSON_WHITESPACE = " \t\n\r"
 
 # Text of a number inside a JSON string: decimal digits with an optional
-# fraction and exponent, or NaN / Infinity (any case), with an optional sign.
+# fraction and exponent, or NaN / Infinity, with an optional sign.
 NUMERIC_TEXT_PATTERN = (
     r"^[+-]?(([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?"
-    r"|(?i:nan|inf|infinity))$"
+    r"|NaN|Infinity)$"
 )
 
+# Text put after a value to see that the value ends where the text does.
+END_MARK = "end-of-text-7f3a9c1e5b"
+
 # Kinds reported by json_kind.
 MISSING = "missing"
 NULL = "null"
@@ -35,13 +38,16 @@ STRUCTURED = "structured"
 def parse_json_object(text: Column) -> Column:
     """VARIANT of ``text`` when it is one standard JSON object, else NULL.
 
-    ``try_parse_json`` stops after the first value, so the text is also required
-    to start with ``{`` and end with ``}`` (around JSON whitespace); that rules
-    out arrays, scalars and trailing text after the object.
+    ``try_parse_json`` stops after the first value and ignores what follows.  So
+    the text is parsed as the first of two array elements: the second one, a
+    fixed mark, is found only if nothing else stands between them.
     """
     trimmed = F.trim(text, F.lit(JSON_WHITESPACE))
     looks_like_object = trimmed.startswith("{") & trimmed.endswith("}")
-    return F.when(looks_like_object, F.try_parse_json(text))
+    pair = F.when(looks_like_object, F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{END_MARK}"]'))))
+    ends = lambda parsed: F.try_variant_get(parsed, "$[1]", "string") == END_MARK
+    # The one-element array has the text parsed once for both uses.
+    return F.transform(F.array(pair), lambda parsed: F.when(ends(parsed), F.try_variant_get(parsed, "$[0]", "variant")))[0]
 
 
 def evaluate_once(frame, keep, computed: dict):

@@ -57,8 +57,8 @@ def _table(folder: str, name: str) -> str:
 
 
 def _landed(folder: str, name: str) -> str:
-    """Every landed file of a table: ``<name>*.parquet`` in ``folder``."""
-    return f"{folder.rstrip('/')}/{name}*.parquet"
+    """The table as a file stream wants it: a pattern, which matches this one name."""
+    return f"{folder.rstrip('/')}/{name}[.]parquet"
 
 
 def _frames(spark: SparkSession, folder: str) -> DataFrame:
@@ -148,6 +148,7 @@ def feed_to_topic_stream(spark: SparkSession, folder: str) -> DataFrame:
         paths.feed_rejects,
         checkpoint=f"{paths.checkpoints}/feed",
         trigger=RUN_ONCE,
+        published_index=f"{paths.checkpoints}/published",
     )
     query.awaitTermination()
     return read_published(spark, paths.topic)
@@ -217,12 +218,14 @@ def feed_to_store_stream(spark: SparkSession, folder: str) -> DataFrame:
     frames = read_feed(spark, _landed(folder, "feed_frames"), streaming=True)
     checkpoints = paths.checkpoints
     feed_query = start_feed_to_topic(
-        frames, _subscriptions(spark, folder), paths.topic, paths.feed_rejects, f"{checkpoints}/feed", trigger=RUN_ONCE
+        frames, _subscriptions(spark, folder), paths.topic, paths.feed_rejects, f"{checkpoints}/feed", trigger=RUN_ONCE,
+        published_index=f"{checkpoints}/published",
     )
     feed_query.awaitTermination()
     store = TradeStore(spark, paths.store)
     ingest_query = start_ingest(
-        read_topic(spark, paths.topic, streaming=True), store, paths.ingest_rejects, f"{checkpoints}/ingest", RUN_ONCE
+        read_topic(spark, paths.topic, streaming=True), store, paths.ingest_rejects, f"{checkpoints}/ingest", RUN_ONCE,
+        by_offset=True,
     )
     ingest_query.awaitTermination()
     return _current_as_published(store.current())
@@ -310,7 +313,7 @@ def approx_price_quantiles(spark: SparkSession, folder: str) -> DataFrame:
 
 
 # Catalog name of the snapshot of current rows.
-SNAPSHOT_NAME = "trade_snapshot"
+SNAPSHOT_NAME = "default.trade_snapshot"
 
 
 def snapshot_current(spark: SparkSession, folder: str) -> DataFrame:

@@ -105,15 +105,15 @@ def key_puts(log: DataFrame) -> DataFrame:
 
 
 def overwrite_audit(log: DataFrame) -> DataFrame:
-    """Row keys with two or more distinct puts, the winner, and the size the others lost."""
-    return key_puts(log).where(F.col("puts") >= 2).select(
-        "row_key",
-        "puts",
-        "winning_seq",
-        "winning_price",
-        "winning_size",
-        (F.col("put_size") - F.col("winning_size")).alias("overwritten_size"),
-    )
+    """Row keys with two or more distinct puts, the winner, and the size the others lost.
+
+    The lost size is the sum of the other puts, never a difference: one huge,
+    infinite or NaN winner would swallow them.
+    """
+    winners = key_puts(log).where(F.col("puts") >= 2).drop("put_size")
+    others = log.select("row_key", "seq", "size").dropDuplicates(["row_key", "seq"]).join(winners, "row_key")
+    lost = F.sum(F.when(F.col("seq") < F.col("winning_seq"), F.col("size")))
+    return others.groupBy(*winners.columns).agg(lost.alias("overwritten_size"))
 
 
 def volume_undercount(log: DataFrame) -> DataFrame:

@@ -18,15 +18,21 @@ from tradeflow.sources.store import TradeStore
 
 
 def ingest_records(
-    records: DataFrame, store: TradeStore, rejects_path: str, batch_id: int | None = None
+    records: DataFrame, store: TradeStore, rejects_path: str, batch_id: int | None = None, by_offset: bool = False
 ) -> None:
     """Validate topic records, append accepted puts to ``store`` and rejects to ``rejects_path``.
 
     ``batch_id`` tags the puts with the streaming micro-batch that wrote them.
+    ``by_offset`` orders them by offset alone, for topics whose offsets are the
+    frames' own sequence: when a frame was published then does not matter.
     """
     facts = message_facts(records).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        store.append(tag_batch(accepted_puts(facts), batch_id))
+        puts = tag_batch(accepted_puts(facts), batch_id)
+        if by_offset:
+            unordered = {name: F.lit(None).cast(puts.schema[name].dataType) for name in ("arrived_at", "source_partition")}
+            puts = puts.withColumns(unordered)
+        store.append(puts)
         topic_rejects(facts).write.mode("append").parquet(rejects_path)
     finally:
         facts.unpersist()

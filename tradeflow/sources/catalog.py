@@ -36,12 +36,17 @@ def _log_table(database: str, name: str) -> str:
     return f"{_quote(database)}.{_quote(name + '_puts')}"
 
 
-def _drop_definition(spark: SparkSession, database: str, name: str) -> None:
-    """Drop a table or view definition of that name; external data stays on disk."""
+def drop_definition(spark: SparkSession, database: str, name: str) -> None:
+    """Drop a table or view definition of that name; external data stays on disk.
+
+    A managed table would lose its files with its definition, so it is refused.
+    """
     qualified = f"{_quote(database)}.{_quote(name)}"
     if not spark.catalog.tableExists(f"{database}.{name}"):
         return
     table = spark.catalog.getTable(f"{database}.{name}")
+    if (table.tableType or "").upper() == "MANAGED":
+        raise ValueError(f"{database}.{name} is a managed table; dropping it would delete its data")
     if (table.tableType or "").upper() == "VIEW":
         spark.sql(f"DROP VIEW IF EXISTS {qualified}")
     else:
@@ -86,8 +91,8 @@ def publish_table(
         where = " LOCATION '" + database_location.replace("\\", "\\\\").replace("'", "\\'") + "'"
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {db}{where}")
     spark.sql(f"USE {db}")
-    _drop_definition(spark, database, name)
-    _drop_definition(spark, database, name + "_puts")
+    drop_definition(spark, database, name)
+    drop_definition(spark, database, name + "_puts")
     log_table = _log_table(database, name)
     ensure_table(spark, log_table, log_path)
     spark.sql(

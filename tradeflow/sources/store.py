@@ -47,6 +47,11 @@ def as_store_puts(trade_log: DataFrame) -> DataFrame:
     )
 
 
+def by_date(rows: DataFrame) -> DataFrame:
+    """Bring each trade date's rows together before a partitioned write; a large date still splits."""
+    return rows.hint("rebalance", PARTITION_COLUMN)
+
+
 class TradeStore:
     """The put log under ``path`` and the current rows derived from it."""
 
@@ -80,7 +85,7 @@ class TradeStore:
     def append(self, puts: DataFrame) -> None:
         """Append puts (store log columns) as one write.  A later arrival wins when read back."""
         stamped = puts.withColumn("write_id", F.lit(self._next_write_id()).cast("bigint"))
-        stamped.select(*LOG_COLUMNS).write.mode("append").partitionBy(PARTITION_COLUMN).parquet(self.log_path)
+        by_date(stamped.select(*LOG_COLUMNS)).write.mode("append").partitionBy(PARTITION_COLUMN).parquet(self.log_path)
 
     def log(self) -> DataFrame:
         """Every put ever appended, copies included."""
@@ -108,7 +113,7 @@ class TradeStore:
         covered = log.where(F.col("write_id").isNull() | (F.col("write_id") <= F.lit(cut)))
         version = f"{self.path}/snapshots/version={uuid.uuid4().hex}"
         rows = latest_per_key(covered, order=STORE_ORDER).select(*LOG_COLUMNS)
-        rows.write.mode("errorifexists").partitionBy(PARTITION_COLUMN).parquet(version)
+        by_date(rows).write.mode("errorifexists").partitionBy(PARTITION_COLUMN).parquet(version)
         entry = self.spark.createDataFrame([(cut, version)], "cut BIGINT, version STRING")
         entry.withColumn("created_at", F.current_timestamp()).write.mode("append").parquet(self.manifest_path)
         return version
@@ -155,7 +160,7 @@ def write_snapshot(current: DataFrame, root: str) -> str:
     so readers of an older version are never disturbed.
     """
     version = f"{root.rstrip('/')}/version={uuid.uuid4().hex}"
-    current.select(*TRADE_LOG_SCHEMA.names).write.mode("errorifexists").partitionBy(
+    by_date(current.select(*TRADE_LOG_SCHEMA.names)).write.mode("errorifexists").partitionBy(
         PARTITION_COLUMN
     ).parquet(version)
     return version

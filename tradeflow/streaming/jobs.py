@@ -120,11 +120,15 @@ def start_ingest(
     checkpoint: str,
     trigger: dict | None = None,
     name: str | None = None,
+    by_offset: bool = False,
 ) -> StreamingQuery:
-    """Upsert topic records into ``store`` every micro-batch (default every 5 seconds)."""
+    """Upsert topic records into ``store`` every micro-batch (default every 5 seconds).
+
+    ``by_offset``: the greatest offset of a row key wins, whenever it was appended.
+    """
     store.ensure()
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        ingest_records(batch, store, rejects_path, batch_id)
+        ingest_records(batch, store, rejects_path, batch_id, by_offset)
 
     return _start(records, write_batch, checkpoint, trigger, name)
