@@ -10,7 +10,7 @@ import pytest
 from conftest import same_rows
 from tradeflow import jobs
 
-TABLES = ["feed_frames", "subscriptions", "topic_messages", "trade_log", "trade_cells"]
+TABLES = ["feed_frames", "subscriptions", "topic_messages", "trade_log", "trade_cells", "put_arrivals"]
 
 
 def duckdb_rows(folder: str, sql: str):

@@ -282,6 +282,16 @@ def daily_symbol_report(spark: SparkSession, folder: str) -> DataFrame:
     return reports.daily_symbol_report(_current(spark, folder))
 
 
+def daily_vwap_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Per symbol and trade date: size-weighted average price and total size over current rows."""
+    return reports.daily_vwap_report(_current(spark, folder))
+
+
+def store_freshness(spark: SparkSession, folder: str) -> DataFrame:
+    """Per trade date: when the newest put arrived and how many puts came over a day late."""
+    return reports.store_freshness(_trade_log(spark, folder), spark.read.parquet(_table(folder, "put_arrivals")))
+
+
 def latest_trade_per_symbol(spark: SparkSession, folder: str) -> DataFrame:
     """Per symbol, the current row with the latest exchange time."""
     return reports.latest_trade_per_symbol(_current(spark, folder))
@@ -433,7 +443,23 @@ VOLUME_UNDERCOUNT_SQL = """
            (SELECT sum(size) FROM puts) - (SELECT sum(size) FROM cur) AS lost_size
 """
 
+DAILY_VWAP_SQL = """
+    SELECT symbol, trade_date, CASE WHEN sum(size) <> 0 THEN sum(price * size) / sum(size) END AS vwap, sum(size) AS total_size
+    FROM (SELECT * FROM trade_log QUALIFY row_number() OVER (PARTITION BY row_key ORDER BY seq DESC) = 1)
+    GROUP BY symbol, trade_date
+"""
+
+STORE_FRESHNESS_SQL = """
+    SELECT trade_date, max(arrived_at AT TIME ZONE 'UTC') AS newest_arrival,
+           count(*) FILTER (WHERE epoch_us(arrived_at) > timestamp * 1000 + 86400000000) AS late_puts
+    FROM (SELECT DISTINCT seq, trade_date, timestamp FROM trade_log)
+    LEFT JOIN (SELECT DISTINCT seq, arrived_at FROM put_arrivals) USING (seq)
+    GROUP BY trade_date
+"""
+
 REFERENCE_SQL = {
+    "daily_vwap_report": DAILY_VWAP_SQL,
+    "store_freshness": STORE_FRESHNESS_SQL,
     "current_trades": CURRENT_TRADES_SQL,
     "snapshot_current": SNAPSHOT_ROWS_SQL,
     "trade_report": TRADE_FIGURES_SQL,

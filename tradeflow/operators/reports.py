@@ -52,6 +52,21 @@ def daily_symbol_report(current: DataFrame) -> DataFrame:
     )
 
 
+def daily_vwap_report(current: DataFrame) -> DataFrame:
+    """Per symbol and exchange date: size-weighted average price, NULL without any size, and total size."""
+    total = F.sum("size")
+    vwap = F.when(total != 0, F.sum(F.col("price") * F.col("size")) / total)
+    return current.groupBy("symbol", "trade_date").agg(vwap.alias("vwap"), total.alias("total_size"))
+
+
+def store_freshness(log: DataFrame, arrivals: DataFrame) -> DataFrame:
+    """Per exchange date: the newest arrival of its puts, and how many came over a day after their trade."""
+    puts = log.select("seq", "trade_date", "timestamp").dropDuplicates(["seq"])
+    arrived = puts.join(arrivals.select("seq", "arrived_at").dropDuplicates(["seq"]), "seq", "left")
+    late = F.unix_micros("arrived_at") > F.col("timestamp") * 1000 + 86_400_000_000
+    return arrived.groupBy("trade_date").agg(F.max("arrived_at").alias("newest_arrival"), F.count_if(late).alias("late_puts"))
+
+
 def latest_trade_per_symbol(current: DataFrame) -> DataFrame:
     """Per symbol, the current row with the greatest exchange time, ties to the greater seq."""
     latest = F.max_by(
