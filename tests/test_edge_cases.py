@@ -296,3 +296,14 @@ def test_named_entry_points(spark, scratch):
     good = _records(spark, ['{"assetId":"A","price":2,"timestamp":"2024-09-20T12:00:00Z","size":3}'])
     upsert_trades(topic_ops.accepted_puts(topic_ops.message_facts(good)), store)
     assert [tuple(r) for r in scan_trades(store).collect()] == [("A_2024-09-20T12:00:00Z", 2.0, 1726833600000, 3.0)]
+
+
+def test_numbers_used_as_text_stay_as_written(spark):
+    # Made-up record values; the last one nests a member of the same name.
+    ids = {"7": "7", "7.0": "7.0", "1e2": "1e2", "1.10": "1.10", "-0.50": "-0.50", "true": "true", '"8.0"': "8.0"}
+    values = [f'{{"assetId" : {written},"price":1,"timestamp":1.50,"size":1}}' for written in ids]
+    values.append('{"more":{"assetId":9.0},"assetId":7.0,"price":1,"timestamp":1.50,"size":1}')
+    rows = [(None, value.encode(), "market-trades", 0, i, dt.datetime(2026, 2, 2), 1) for i, value in enumerate(values)]
+    found = topic_ops.decode_messages(spark.createDataFrame(rows, TOPIC_RECORD_SCHEMA)).orderBy("offset").collect()
+    assert [row["assetId"] for row in found] == [*ids.values(), "7.0"]
+    assert {row["timestamp"] for row in found} == {"1.50"}

@@ -86,10 +86,25 @@ def json_kind(value: Column) -> Column:
 
 
 def scalar_text(value: Column) -> Column:
-    """Text of a scalar field: strings unquoted, numbers and booleans as text."""
+    """Text of a scalar field: strings unquoted, numbers and booleans as Spark prints them."""
     return F.try_variant_get(value, "$", "string")
 
 
+def written_number(text: Column, name: str, value: Column) -> Column:
+    """A number member as it is written in the object's text, such as ``7.0`` or ``1e2``.
+
+    Parsed values print such numbers in another form.  Nested objects may have
+    a member of the same name, so the text must have the value of this one.
+    """
+    member = rf'"{name}"[{JSON_WHITESPACE}]*:[{JSON_WHITESPACE}]*(-?[0-9][0-9.eE+-]*)'
+    printed = scalar_text(value)
+    same = F.filter(
+        F.regexp_extract_all(text, F.lit(member), F.lit(1)),
+        lambda number: number.try_cast("double") == printed.try_cast("double"),
+    )
+    return F.coalesce(F.get(same, F.lit(0)), printed)
+
+
 def is_numeric_text(text: Column) -> Column:
     """True when a JSON string holds a number, NaN or Infinity."""
     return F.trim(text, F.lit(JSON_WHITESPACE)).rlike(NUMERIC_TEXT_PATTERN)

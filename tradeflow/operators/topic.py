@@ -87,7 +87,9 @@ def message_facts(records: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
     kinds = {n: J.json_kind(F.col(f"_v_{n}")) for n in MESSAGE_FIELDS}
 
     def as_text(name: str) -> Column:
-        return F.when(kinds[name].isin(*TEXT_KINDS), J.scalar_text(F.col(f"_v_{name}")))
+        value = F.col(f"_v_{name}")
+        number = F.when(kinds[name] == J.NUMBER, J.written_number(F.col("value"), name, value))
+        return number.when(kinds[name].isin(*TEXT_KINDS), J.scalar_text(value))
 
     typed = J.evaluate_once(
         fields,

@@ -1,19 +1,17 @@
 """Live report: average price and total size kept current while topic records stream in.
 
-The figures are a running state of counts and sums over current rows.  Each
-micro-batch changes only the row keys it touches, so it reads only the
-earlier puts of those keys (a semi-join on row key and trade date, which lets
-the scan skip whole trade-date partitions) and adds, for every touched key,
-the new winner's contribution minus the old winner's.  An overwrite therefore
-replaces the old row's contribution instead of adding to it.
+The state is one subtotal of counts and sums per trade date.  A row key belongs
+to one trade date, so a micro-batch changes only the dates of its own puts: it
+works these dates' subtotals out anew from their current rows and takes the
+others over from the micro-batch before.  Nothing is ever subtracted, so a
+very large size that is overwritten leaves no trace in later totals.
 
-NaN and infinities are counted apart from the finite sum, so one NaN size in
-and then overwritten leaves the total exact again.
+NaN and infinities are counted apart from the finite sum.
 
 Replays are safe: puts carry the id of the micro-batch that wrote them and a
-batch only treats puts of earlier batches as "before", so running batch ``b``
-again computes the same figures row, which is stored under ``b``.  Figures are
-partitioned by batch id, so a batch reads only its predecessor's row.
+batch reads only puts of earlier batches beside its own, so running batch ``b``
+again computes the same subtotals, which are stored under ``b``.  Subtotals are
+partitioned by batch id, so a batch reads only its predecessor's rows.
 """
 
 from __future__ import annotations
@@ -46,38 +44,32 @@ STATE_SUMS = ["price_sum", "size_sum"]
 STATE_COLUMNS = STATE_COUNTS + STATE_SUMS
 
 FIGURES_SCHEMA = T.StructType(
-    [T.StructField("batch_id", T.LongType(), False)]
+    [T.StructField("batch_id", T.LongType(), False), T.StructField("trade_date", T.DateType(), True)]
     + [T.StructField(c, T.LongType(), True) for c in STATE_COUNTS]
     + [T.StructField(c, T.DoubleType(), True) for c in STATE_SUMS]
-    + [
-        T.StructField("avg_price", T.DoubleType(), True),
-        T.StructField("total_size", T.DoubleType(), True),
-        T.StructField("computed_at", T.TimestampType(), True),
-    ]
 )
 
 
-def contributions(rows: DataFrame, sign: int) -> DataFrame:
-    """Each row's share of the figure state, multiplied by ``sign`` (+1 add, -1 remove)."""
+def date_subtotals(rows: DataFrame) -> DataFrame:
+    """The figure state of current rows, one row per trade date."""
 
     def parts(name: str) -> list[Column]:
         x = F.col(name)
         return [
-            (F.isnan(x).cast("bigint") * sign).alias(f"{name}_nan"),
-            ((x == F.lit(INF)).cast("bigint") * sign).alias(f"{name}_pos_inf"),
-            ((x == F.lit(-INF)).cast("bigint") * sign).alias(f"{name}_neg_inf"),
-            (F.when(is_finite(x), x).otherwise(F.lit(0.0)) * sign).alias(f"{name}_sum"),
+            F.count_if(F.isnan(x)).alias(f"{name}_nan"),
+            F.count_if(x == F.lit(INF)).alias(f"{name}_pos_inf"),
+            F.count_if(x == F.lit(-INF)).alias(f"{name}_neg_inf"),
+            F.sum(F.when(is_finite(x), x).otherwise(F.lit(0.0))).alias(f"{name}_sum"),
         ]
 
-    return rows.select(F.lit(sign).cast("bigint").alias("rows"), *parts("price"), *parts("size")).select(
-        *STATE_COLUMNS
-    )
+    state = rows.groupBy("trade_date").agg(F.count(F.lit(1)).alias("rows"), *parts("price"), *parts("size"))
+    return state.select("trade_date", *STATE_COLUMNS)
 
 
-def total_state(parts: DataFrame) -> DataFrame:
-    """One row: the sums of all state parts (zero when there are none)."""
+def total_state(subtotals: DataFrame) -> DataFrame:
+    """One row: the sums of all subtotals (zero when there are none)."""
     zero = {c: F.lit(0) if c in STATE_COUNTS else F.lit(0.0) for c in STATE_COLUMNS}
-    return parts.agg(*[F.coalesce(F.sum(c), zero[c]).alias(c) for c in STATE_COLUMNS])
+    return subtotals.agg(*[F.coalesce(F.sum(c), zero[c]).alias(c) for c in STATE_COLUMNS])
 
 
 def _figure(prefix: str, value: Column) -> Column:
@@ -108,8 +100,14 @@ def _read_figures(spark: SparkSession, figures_path: str, batch_id: int | None =
     return reader.parquet(f"{figures_path}/batch_id={batch_id}")
 
 
-def _previous_state(spark: SparkSession, figures_path: str, batch_id: int) -> DataFrame:
-    """State after the micro-batch before ``batch_id``.
+def _newest_subtotals(figures: DataFrame) -> DataFrame:
+    """Each trade date's subtotal after the newest micro-batch; every batch lists all dates so far."""
+    newest = F.max_by(F.struct(*STATE_COLUMNS), "batch_id")
+    return figures.groupBy("trade_date").agg(newest.alias("_s")).select("trade_date", "_s.*")
+
+
+def _previous_subtotals(spark: SparkSession, figures_path: str, batch_id: int) -> DataFrame:
+    """Subtotals after the micro-batch before ``batch_id``.
 
     Batch ids of a query are consecutive, so only that batch's partition is
     read; if it is missing, the newest earlier batch is looked up instead.
@@ -122,8 +120,7 @@ def _previous_state(spark: SparkSession, figures_path: str, batch_id: int) -> Da
             figures = None
     if figures is None:
         figures = _read_figures(spark, figures_path).where(F.col("batch_id") < batch_id)
-    newest = F.max_by(F.struct(*STATE_COLUMNS), "batch_id")
-    return figures.agg(newest.alias("_s")).select(*[F.col(f"_s.{c}").alias(c) for c in STATE_COLUMNS])
+    return _newest_subtotals(figures)
 
 
 def apply_batch(
@@ -134,27 +131,17 @@ def apply_batch(
     rejects_path: str,
     figures_path: str,
 ) -> None:
-    """Ingest one micro-batch of topic records and store the figures after it under ``batch_id``."""
+    """Ingest one micro-batch of topic records and store the subtotals after it under ``batch_id``."""
     facts = message_facts(records).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         puts = tag_batch(accepted_puts(facts), batch_id).select(*LOG_COLUMNS)
-        touched = puts.select("row_key", "trade_date").distinct()
+        touched = puts.select("trade_date").distinct()
         earlier = store.log().where(F.coalesce(F.col("ingest_batch"), F.lit(-1)) < batch_id)
-        before = latest_per_key(earlier.join(touched, ["row_key", "trade_date"], "left_semi"), order=STORE_ORDER)
-        after = latest_per_key(before.select(*LOG_COLUMNS).unionByName(puts), order=STORE_ORDER)
-        parts = (
-            _previous_state(spark, figures_path, batch_id)
-            .unionByName(contributions(after, 1))
-            .unionByName(contributions(before, -1))
-        )
-        figures = figures_of(total_state(parts)).select(
-            F.lit(batch_id).cast("bigint").alias("batch_id"),
-            *STATE_COLUMNS,
-            "avg_price",
-            "total_size",
-            F.current_timestamp().alias("computed_at"),
-        )
-        figures.write.mode("append").partitionBy("batch_id").parquet(figures_path)
+        log = earlier.join(touched, "trade_date", "left_semi").select(*LOG_COLUMNS).unionByName(puts)
+        current = latest_per_key(log, order=STORE_ORDER, columns=["trade_date", "price", "size"])
+        untouched = _previous_subtotals(spark, figures_path, batch_id).join(touched, "trade_date", "left_anti")
+        figures = date_subtotals(current).unionByName(untouched).withColumn("batch_id", F.lit(batch_id).cast("bigint"))
+        figures.coalesce(1).write.mode("append").partitionBy("batch_id").parquet(figures_path)
         store.append(puts)
         topic_rejects(facts).write.mode("append").parquet(rejects_path)
     finally:
@@ -190,6 +177,5 @@ def start_live_report(
 
 def latest_figures(spark: SparkSession, figures_path: str) -> DataFrame:
     """The figures after the newest completed micro-batch: one row, avg_price and total_size."""
-    figures = _read_figures(spark, figures_path)
-    newest = F.max_by(F.struct("avg_price", "total_size"), "batch_id")
-    return figures.agg(newest.alias("_f")).select("_f.avg_price", "_f.total_size")
+    subtotals = _newest_subtotals(_read_figures(spark, figures_path))
+    return figures_of(total_state(subtotals)).select("avg_price", "total_size")
