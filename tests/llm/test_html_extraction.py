@@ -30,6 +30,21 @@ def test_layouts_per_host(spark):
     assert found == expected + [(200, ""), (201, ""), (202, "just text"), (203, "other layout"), (203, "other layout")]
 
 
+def test_text_outside_the_template_stays(spark):
+    numbered = '<body><nav>no</nav><article class="post-{n}"><header class="entry-header"><h1>Title {n}</h1></header><p>Body {n}</p></article>'
+    named = '<body><div class="top">Top {n}</div><div class="page-{n}x"><p>Body {n}</p></div><div class="end">The same end.</div>'
+    repeated = '<body><div class="top">Top {n}</div><div class="end">The same end.</div>' + '<section class="part">Part {n}</section>'
+    other = '<body><div class="top">Top</div><div class="story">A rare layout</div><div class="end">The same end.</div>'
+    rows = [(i, f"https://a.example/{i}", numbered.format(n=i)) for i in range(6)]
+    rows += [(10 + i, f"https://b.example/{i}", named.format(n=i)) for i in range(6)]
+    rows += [(20 + i, f"https://c.example/{i}", repeated.format(n=i) + '<section class="part">More</section>' * i) for i in range(6)]
+    rows += [(30, "https://c.example/", other)]
+    found = {r.id: r.text for r in extract_pages(spark, spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    expected = {i: f"Title {i}\nBody {i}" for i in range(6)} | {10 + i: f"Top {i}\nBody {i}" for i in range(6)}
+    expected |= {20 + i: "\n".join([f"Top {i}", f"Part {i}"] + ["More"] * i) for i in range(6)}
+    assert found == expected | {30: "Top\nA rare layout"}
+
+
 def test_empty_table(spark):
     assert extract_pages(spark, spark.createDataFrame([], "page_id long, url string, html string")).collect() == []
 

@@ -7,7 +7,8 @@ class, and the classes that cover most pages, nested by the pages' own order,
 are the template.  Each template tag opens a slot for the text right inside it.  Slots
 are judged once per host, from all its pages: the article where the template
 has one, else every slot that is not made of links and does not say the same on
-every page.  A chosen slot is taken with all that is nested in it.
+every page.  A chosen slot is taken with all that is nested in it.  Text in a
+container outside the template stays too, unless it is around an article by name.
 """
 
 from __future__ import annotations
@@ -44,6 +45,7 @@ INLINE = set("a abbr b bdi bdo br cite code data del dfn em font i img ins kbd m
 EMPTY = set("area base br col embed hr img input link meta param source track wbr".split())
 CONTAINERS = set("article aside body center details dialog div dl fieldset footer form header main menu nav ol section table ul".split())
 ARTICLES = {"article", "main"}
+NUMBERED = re.compile(r"[0-9]")
 
 # Tags, and words in a class, id or role, of what surrounds an article.
 AROUND = set("aside button dialog footer form label menu nav".split())
@@ -64,7 +66,10 @@ def _open_tag(tag: str, attributes: str, in_article: bool) -> tuple[str, bool]:
     headed = (tag == "header" or bool(words & HEADER_NAMES)) and not in_article
     named = words & (AROUND_ARTICLES if tag == "article" else AROUND_NAMES)
     around = tag in AROUND or headed or (bool(named) and tag not in ("body", "main"))
-    return f"{tag}.{names.get('class') or names.get('id') or ''}", around
+    name = names.get("class") or names.get("id") or ""
+    if tag in ARTICLES:  # names such as post-123 differ on every page
+        name = " ".join(word for word in name.split() if not NUMBERED.search(word))
+    return f"{tag}.{name}", around
 
 
 def texts_in_page(html: str) -> Iterator[tuple[list[tuple[str, str, bool]], str, bool, bool]]:
@@ -130,25 +135,27 @@ def _tags_in_page(html: str) -> dict[str, list]:
 
 
 def main_text(html: str | None, slots: dict[str, bool] | None = None) -> str:
-    """Text blocks of a page, one a line, inside the template's chosen slots.
+    """Text blocks of a page, one a line, without the template's slots that are not main text.
 
     slots: by container key, whether the template's slot is main text.  A page
-    with none of the chosen ones gives all that is not around an article.
+    with no text in a chosen one gives all that is not around an article.
     """
     html, slots = html or "", slots or {}
     parts: list[tuple[bool, str]] = []
-    chosen: list[tuple[bool, str]] = []
-    skipped = False
+    kept: list[tuple[bool, str]] = []
+    skipped = found = False
     for stack, text, fresh, _ in texts_in_page(html):
         skipped |= fresh
         if not text or any(around for _, _, around in stack):
             continue
         parts.append((skipped, text))
-        if any(slots.get(key) for _, key, _ in stack):
-            chosen.append((skipped, text))
+        chosen = any(slots.get(key) for _, key, _ in stack)
+        found |= chosen and not text.isspace()
+        if chosen or next((key for name, key, _ in reversed(stack) if name in CONTAINERS), None) not in slots:
+            kept.append((skipped, text))
         skipped = False
     blocks: list[list[str]] = []
-    for fresh, text in chosen or parts:
+    for fresh, text in kept if found else parts:
         if fresh or not blocks:
             blocks.append([])
         blocks[-1].append(text)
