@@ -3,13 +3,15 @@
 from __future__ import annotations
 
 import random
+import tracemalloc
 from collections import Counter
 
+import numpy as np
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tradeflow.llm import repeats
-from tradeflow.llm.repeats import maximal_repeats, remove_repeats
+from tradeflow.llm.repeats import _repeats_in_array, maximal_repeats, remove_repeats, suffix_ranks
 
 
 def plain_removal(texts, least):
@@ -47,6 +49,24 @@ def test_maximal_repeats_equal_all_substrings(text):
     assert found == expected
 
 
+@settings(max_examples=300, deadline=None)
+@given(st.lists(st.text("ab", min_size=1, max_size=20), min_size=1, max_size=5))
+def test_suffix_ranks_equal_sorted_suffixes(pieces):
+    suffixes = [piece[i:] for piece in pieces for i in range(len(piece))]
+    places = {suffix: i for i, suffix in enumerate(sorted(set(suffixes)), 1)}
+    ranks = suffix_ranks(np.frombuffer("".join(pieces).encode(), np.uint8), np.cumsum([len(piece) for piece in pieces]))
+    assert ranks.tolist() == [places[suffix] for suffix in suffixes]
+
+
+def test_memory_follows_the_length_of_a_repeated_pattern():
+    text = b"x" * 100_000
+    tracemalloc.start()
+    _, start, length, _, _ = _repeats_in_array([text], np.array([1]), np.array([len(text) - 399]), 400)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert start.min() == 0 and (start + length).max() == len(text) and peak < 200_000_000
+
+
 def run(spark, texts, least):
     rows = [(i, t, "clash") for i, t in enumerate(texts)]
     found = remove_repeats(spark, spark.createDataFrame(rows, "doc_id long, text string, version string").repartition(3), least=least)

@@ -28,6 +28,7 @@ from tradeflow.llm.text import materialize, prefix_sums, substring_hashes, text_
 LEAST_BYTES = 400
 GRAM_BYTES = 128
 ARRAY_BYTES = 1_000_000  # of text in one suffix array, on average
+COPIED_BYTES = 100_000_000  # of suffixes that one array may copy to sort them
 CROWDED = 2000  # different stretches with one key
 SIEVE_BITS = 22
 
@@ -79,6 +80,23 @@ def _common(sums: np.ndarray, one: np.ndarray, two: np.ndarray, room: np.ndarray
     return low
 
 
+def suffix_ranks(data: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Each position's place among all suffixes, equal for equal ones; a suffix stops at the end of its piece.
+
+    Prefix doubling: memory follows the text, however long its repeats are.
+    """
+    room = np.repeat(ends, np.diff(ends, prepend=0)) - np.arange(len(data))
+    ranks, width = data.astype(np.int64) + 1, 1
+    while True:
+        following = np.zeros_like(ranks)  # nothing comes before any byte
+        following[:-width] = np.where(room[:-width] > width, ranks[width:], 0)
+        pairs = ranks * (max(len(data), 256) + 1) + following
+        different, ranks = np.unique(pairs, return_inverse=True)
+        ranks, width = ranks + 1, 2 * width
+        if len(different) == len(data) or width >= room.max():
+            return ranks
+
+
 def maximal_repeats(common: list[int], before: list[int]) -> list[tuple[int, int, int]]:
     """(length, first, last) of every interval of a suffix array that no byte extends to the left.
 
@@ -128,8 +146,12 @@ def _repeats_in_array(pieces: list[bytes], copies: np.ndarray, counts: np.ndarra
     if not len(at):
         return piece, offset, at, head, at
 
-    raw, stop = data.tobytes(), ends[piece]
-    order = sorted(range(len(at)), key=lambda i: (head[i], raw[at[i] + least : stop[i]]))
+    stop = ends[piece]
+    if (stop - at - least).sum() <= COPIED_BYTES:
+        raw = data.tobytes()
+        order = sorted(range(len(at)), key=lambda i: (head[i], raw[at[i] + least : stop[i]]))
+    else:
+        order = np.lexsort((suffix_ranks(data, ends)[at], head))
     piece, offset, at, head, before, stop = (x[order] for x in (piece, offset, at, head, before, stop))
     room = np.minimum(stop[1:] - at[1:], stop[:-1] - at[:-1])
     equal = head[1:] == head[:-1]
