@@ -48,3 +48,10 @@ def test_field_finds_repeats_in_other_forms_and_leaves_clean_texts_alone(spark):
     text = dict(rows)[900]
     assert {i: [(k, text[s:e]) for k, s, e in spans] for i, spans in more.items()} == {900: [("phone", "(743) 555-0199")]}
     assert find_personal_data(table.limit(0)).collect() == []
+
+
+def test_field_labels_texts_without_a_pattern(spark):
+    rows = [(i, f"Call +1 (743) 555-{1000 + i} now, {i % 30} units at 12.50") for i in range(300)]
+    rows += [(900, "Call (743) 555-0199 now"), (901, "There were 17 units at 12.50 each")]
+    found = {r.id: r.more for r in find_personal_data(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert [tuple(span) for span in found[900]] == [("phone", 5, 19)] and found[901] == []
