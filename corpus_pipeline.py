@@ -30,8 +30,14 @@ def keep_good_documents(spark: SparkSession, documents: DataFrame, sf_dir: str)
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, documents: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each SimHash group."""
-    return _join_ids(documents, near_duplicates(spark, documents).select("component").distinct(), "left_semi")
+    """Keep one document of each SimHash group, that with the smallest id.
+
+    Rows are told apart by id and text, so repeated rows and rows without an id count as well.
+    """
+    row = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", F.xxhash64("text").alias("version"))
+    kept = near_duplicates(spark, documents.select(row.alias("row"), "text"), "row").select("component").distinct()
+    named = documents.withColumn("component", row)
+    return named.join(kept, named["component"].eqNullSafe(kept["component"]), "left_semi").dropDuplicates(["component"]).drop("component")
 
 
 def drop_contaminated(spark: SparkSession, documents: DataFrame, sf_dir: str) -> DataFrame:

@@ -28,3 +28,12 @@ def test_stages_take_effect(spark, scratch):
     result = corpus_pipeline.run(spark, scratch).collect()
     assert {r.doc_id for r in result} <= {*clean} and len(result) == pytest.approx(90, abs=4)
     assert sum(r.n_tokens for r in result) == max(r.start + r.n_tokens for r in result)
+
+
+def test_one_row_of_each_near_duplicate_group_stays(spark):
+    text = lambda i: " ".join(f"w{i}x{j}" for j in range(40))
+    rows = [(1, text(1)), (1, text(1)), (2, text(1)), (3, text(3)), (None, text(3)), (None, text(4)), (None, text(4)), (None, text(5))]
+    table = spark.createDataFrame(rows, "doc_id long, text string")
+    found = corpus_pipeline.keep_one_of_near_duplicates(spark, table, "")
+    assert found.columns == table.columns
+    assert sorted(map(tuple, found.collect()), key=lambda row: row[1]) == [(1, text(1)), (3, text(3)), (None, text(4)), (None, text(5))]
