@@ -10,7 +10,7 @@ import re
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from tradeflow.llm.personal_data import find_personal_data, luhn, pattern_spans
+from tradeflow.llm.personal_data import Words, find_personal_data, luhn, pattern_spans
 
 
 def plain_spans(text):
@@ -55,3 +55,11 @@ def test_field_labels_texts_without_a_pattern(spark):
     rows += [(900, "Call (743) 555-0199 now"), (901, "There were 17 units at 12.50 each")]
     found = {r.id: r.more for r in find_personal_data(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
     assert [tuple(span) for span in found[900]] == [("phone", 5, 19)] and found[901] == []
+
+
+def test_words_in_other_forms_are_linked():
+    links = lambda text: Words(text, []).far.tolist()
+    assert links("+1-743-555-0199 or 743-555-0199") == [[0, 1]]
+    assert links("+1-743-555-0199 or 743 555 0199 today") == [[0, 1], [0, 2], [0, 3]]
+    assert links("sample77@mail.example or sample77 there") == [[0, 1]]
+    assert links("743-555-0199 or 743-555-0188") == []

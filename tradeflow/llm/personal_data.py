@@ -3,8 +3,9 @@
 Patterns with checks find e-mail addresses, IP addresses, card and phone
 numbers in their usual spelling.  A conditional random field then labels the
 words with digits or an @ that the patterns left over.  Its factors are the
-word's shape, its neighbours, and links between distant words with the same
-letters and digits, so a number that is spelled fully once is also found where
+word's shape, its neighbours, and links between distant words that have the same
+letters and digits, end in the same digits or share a part of an address.  Groups
+of digits side by side count as one number.  So a number that is spelled fully once is also found where
 the document repeats it in part or in another form.  Loopy message passing
 settles the labels of a document together; only confident ones are reported.
 
@@ -37,6 +38,8 @@ CARD = re.compile(r"[0-9](?:[ -]?[0-9])++")
 PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 TELLING = re.compile(r"[0-9@]")
 WORD = re.compile(r"\S+")
+DIGIT_GROUP = re.compile(r"[0-9().+-]+[,;:!?]?")
+NUMBER_DIGITS = 19  # in groups of digits that make one number, at most
 
 Span = tuple[int, int, int]  # start, kind, end
 
@@ -71,12 +74,21 @@ def pattern_spans(text: str) -> list[Span]:
     return sorted(found)
 
 
+def link_keys(word: str) -> set[str]:
+    """What a word has in common with those it is linked to: letters and digits, last digits, parts of an address."""
+    parts = ["".join(filter(str.isalnum, part)).lower() for part in (word, *(word.split("@") if "@" in word else ()))]
+    keys = {part for part in parts if len(part) >= LINKED_CHARS}
+    return keys | {part[-LINKED_CHARS:] for part in keys if part[-LINKED_CHARS:].isdigit()}
+
+
 class Words:
     """The telling words of a text with their shapes, pattern labels, and links to others."""
 
     def __init__(self, text: str, spans: list[Span]):
         self.bounds, self.shapes, labels = [], [], []
         near, far, last_seen, before, at = [], [], {}, -1, 0
+        numbers: list[tuple[list[int], str]] = []  # words that make one number, or one other word
+        grouped = False
         for place, m in enumerate(WORD.finditer(text)):
             if not TELLING.search(m[0]):
                 continue
@@ -91,12 +103,17 @@ class Words:
             self.shapes.append(xxh32_intdigest(shape.encode("utf-8", "replace")) % SHAPES)
             if before == place - 1 and here:
                 near.append((here - 1, here))
-            before = place
-            core = "".join(filter(str.isalnum, m[0])).lower()
-            if len(core) >= LINKED_CHARS:
-                if core in last_seen:
-                    far.append((last_seen[core], here))
-                last_seen[core] = here
+            group = DIGIT_GROUP.fullmatch(m[0]) is not None
+            joins = group and grouped and before == place - 1
+            if joins and sum(map(str.isdigit, numbers[-1][1] + m[0])) <= NUMBER_DIGITS:
+                numbers[-1] = ([*numbers[-1][0], here], numbers[-1][1] + m[0])
+            else:
+                numbers.append(([here], m[0]))
+            before, grouped = place, group
+        for members, word in numbers:
+            keys = link_keys(word)
+            far += [(other, here) for other in sorted({last_seen[key] for key in keys if key in last_seen}) for here in members]
+            last_seen.update(dict.fromkeys(keys, members[-1]))
         self.labels = np.array(labels, np.int64)
         self.near, self.far = (np.array(links, np.int64).reshape(-1, 2) for links in (near, far))
 
@@ -168,7 +185,10 @@ def train_field(documents: DataFrame, text_col: str = "text") -> Field:
                 if TELLING.search(text):
                     words = Words(text, pattern_spans(text))
                     np.add.at(counts, (words.shapes, words.labels), 1)
-                    for first, links in ((SHAPES, words.near), (SHAPES + LABELS, words.far)):
+                    # A repeat that the patterns left over says nothing against its link.
+                    known = words.labels[words.far] < LABELS - 1
+                    far = words.far[known[:, 0] == known[:, 1]]
+                    for first, links in ((SHAPES, words.near), (SHAPES + LABELS, far)):
                         one, two = words.labels[links].T
                         np.add.at(counts, (first + one, two), 1)
         rows, labels = np.nonzero(counts)
