@@ -23,6 +23,10 @@ NUMERIC_TEXT_PATTERN = (
     r"|NaN|Infinity)$"
 )
 
+# Whatever lies between two numbers of a JSON text, whole strings included, then the next number.
+# The groups never give back what they took, so long texts need no deep recursion.
+NEXT_NUMBER_PATTERN = r'\G((?:[^"0-9-]|"(?:[^"\\]|\\.)*+")*+)(-?[0-9][0-9.eE+-]*+)'
+
 # Text put after a value to see that the value ends where the text does.
 END_MARK = "end-of-text-7f3a9c1e5b"
 
@@ -90,19 +94,14 @@ def scalar_text(value: Column) -> Column:
     return F.try_variant_get(value, "$", "string")
 
 
-def written_number(text: Column, name: str, value: Column) -> Column:
+def written_number(text: Column, name: str) -> Column:
     """A number member as it is written in the object's text, such as ``7.0`` or ``1e2``.
 
-    Parsed values print such numbers in another form.  Nested objects may have
-    a member of the same name, so the text must have the value of this one.
+    Parsed values print such numbers in another form, so every number of the
+    text is put in quotes and the member is read from what is then a string.
     """
-    member = rf'"{name}"[{JSON_WHITESPACE}]*:[{JSON_WHITESPACE}]*(-?[0-9][0-9.eE+-]*)'
-    printed = scalar_text(value)
-    same = F.filter(
-        F.regexp_extract_all(text, F.lit(member), F.lit(1)),
-        lambda number: number.try_cast("double") == printed.try_cast("double"),
-    )
-    return F.coalesce(F.get(same, F.lit(0)), printed)
+    quoted = F.regexp_replace(text, F.lit(NEXT_NUMBER_PATTERN), F.lit('$1"$2"'))
+    return F.try_variant_get(F.try_parse_json(quoted), f"$['{name}']", "string")
 
 
 def is_numeric_text(text: Column) -> Column:

@@ -37,6 +37,7 @@ from tradeflow.plans.reporting import trade_report as run_trade_report
 from tradeflow.plans.snapshot import snapshot_current as run_snapshot
 from tradeflow.schemas import CELL_SCHEMA, TRADE_LOG_SCHEMA
 from tradeflow.session import checkpoint_root, new_work_dir
+from tradeflow.sources.catalog import PLAIN_LOG
 from tradeflow.sources.feed import read_feed, read_subscriptions
 from tradeflow.sources.store import TradeStore, as_store_puts, current_rows
 from tradeflow.sources.topic import Topic, read_topic
@@ -264,12 +265,9 @@ def sql_over_trades(spark: SparkSession, folder: str, query: str = DEFAULT_TRADE
 
 
 def catalog_report(spark: SparkSession, folder: str) -> DataFrame:
-    """Load the put log into a store, publish it in the catalog, avg_price through the catalog."""
-    root = new_work_dir(spark, "catalog")
-    store = TradeStore(spark, f"{root}/store").ensure()
-    store.append(as_store_puts(_trade_log(spark, folder)))
-    databases = f"{checkpoint_root(spark)}/databases"
-    return run_catalog_report(spark, store.log_path, database_location=f"{databases}/market_data.db")
+    """Publish the put log in the catalog where it lies; avg_price through the catalog."""
+    database = f"{checkpoint_root(spark)}/databases/market_data.db"
+    return run_catalog_report(spark, _table(folder, "trade_log"), database_location=database, layout=PLAIN_LOG)
 
 
 def symbol_report(spark: SparkSession, folder: str) -> DataFrame:
@@ -323,14 +321,14 @@ def approx_price_quantiles(spark: SparkSession, folder: str) -> DataFrame:
 
 
 # Catalog name of the snapshot of current rows.
-SNAPSHOT_NAME = "default.trade_snapshot"
+SNAPSHOT_NAME = "trade_snapshot"
 
 
 def snapshot_current(spark: SparkSession, folder: str) -> DataFrame:
     """Compact the put log into a new snapshot version partitioned by trade date.
 
-    Versions go below ``<checkpoint root>/snapshots``; each run re-points the
-    catalog name ``trade_snapshot`` at the newest one.
+    Versions go below ``<checkpoint root>/snapshots``; each run points the
+    catalog table ``trade_snapshot`` to the newest one.
     """
     root = f"{checkpoint_root(spark)}/snapshots"
     return run_snapshot(spark, _trade_log(spark, folder), root, SNAPSHOT_NAME)

@@ -29,8 +29,14 @@ def latest_per_key(
     order: Sequence[str] = LOG_ORDER,
     columns: Sequence[str] | None = None,
 ) -> DataFrame:
-    """One row per ``key``: the put greatest in ``order``, with ``columns`` (default all)."""
+    """One row per ``key``: the put greatest in ``order``, with ``columns`` (default all).
+
+    Ordered by one column, each column is an aggregate of its own: those that a
+    report does not use are neither computed nor read.
+    """
     keep = [c for c in (columns or log.columns) if c != key]
+    if len(order) == 1:
+        return log.groupBy(key).agg(*[F.max_by(c, order[0]).alias(c) for c in keep]).select(key, *keep)
     winner = F.max_by(F.struct(*keep), F.struct(*order))
     return log.groupBy(key).agg(winner.alias("_current")).select(key, "_current.*")
 

@@ -46,14 +46,16 @@ def encode_messages(
     """Trades to topic messages: a constant key (or the row key) and the trade as JSON.
 
     Input columns: seq, assetId, price, timestamp (text), size.  Output: seq,
-    key and value as UTF-8 bytes.  Non-finite numbers have no JSON form and are
+    row_key (which messages must keep their order), key and value as UTF-8 bytes.  Non-finite numbers have no JSON form and are
     dropped (the feed stage reports them as ``non_finite`` before this point).
     """
     finite = J.is_finite(F.col("price")) & J.is_finite(F.col("size"))
     value = F.to_json(F.struct("assetId", "price", "timestamp", "size"))
-    message_key = row_key(F.col("assetId"), F.col("timestamp")) if by_row_key else F.lit(key)
+    store_key = row_key(F.col("assetId"), F.col("timestamp"))
+    message_key = store_key if by_row_key else F.lit(key)
     return trades.where(finite).select(
         "seq",
+        store_key.alias("row_key"),
         message_key.cast("binary").alias("key"),
         value.cast("binary").alias("value"),
     )
@@ -88,7 +90,7 @@ def message_facts(records: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
 
     def as_text(name: str) -> Column:
         value = F.col(f"_v_{name}")
-        number = F.when(kinds[name] == J.NUMBER, J.written_number(F.col("value"), name, value))
+        number = F.when(kinds[name] == J.NUMBER, J.written_number(F.col("value"), name))
         return number.when(kinds[name].isin(*TEXT_KINDS), J.scalar_text(value))
 
     typed = J.evaluate_once(

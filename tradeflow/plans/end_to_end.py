@@ -52,10 +52,13 @@ def feed_to_store(
     paths: PipelinePaths,
     key: str = DEFAULT_MESSAGE_KEY,
 ) -> DataFrame:
-    """Run both stages over ``frames``; return the store's current rows."""
+    """Run both stages over ``frames``; return the store's current rows.
+
+    The greatest seq of a row key wins, also across runs on one store.
+    """
     run_feed_to_topic(frames, subscriptions, paths.topic, paths.feed_rejects, key)
     store = TradeStore(spark, paths.store).ensure()
-    ingest_records(read_topic(spark, paths.topic), store, paths.ingest_rejects)
+    ingest_records(read_topic(spark, paths.topic), store, paths.ingest_rejects, by_offset=True)
     return store.current()
 
 

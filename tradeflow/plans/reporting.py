@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tradeflow.operators.cells import import_cells
 from tradeflow.operators.latest import current_trades
 from tradeflow.operators.reports import report_figures
-from tradeflow.sources.catalog import DEFAULT_DATABASE, DEFAULT_TABLE, catalog_avg_price, publish_table
+from tradeflow.sources.catalog import DEFAULT_DATABASE, DEFAULT_TABLE, LogLayout, STORE_LOG, catalog_avg_price, publish_table
 
 DEFAULT_VIEW = "trades"
 
@@ -46,9 +46,10 @@ def catalog_report(
     database: str = DEFAULT_DATABASE,
     name: str = DEFAULT_TABLE,
     database_location: str | None = None,
+    layout: LogLayout = STORE_LOG,
 ) -> DataFrame:
-    """Publish the store's put log under ``database.name``; avg_price through the published table."""
-    publish_table(spark, log_path, database, name, database_location)
+    """Publish a put log under ``database.name`` without copying it; avg_price through the published table."""
+    publish_table(spark, log_path, database, name, database_location, layout)
     return catalog_avg_price(spark, database, name)
 
 

@@ -1,7 +1,7 @@
 """Publishing the trade table in the Spark catalog.
 
-The store's put log is registered as an external Parquet table and the
-published name is a view that resolves last-write-wins, with the columns
+A put log, the store's own or one given as plain files, is registered where it
+lies as an external Parquet table, and the published name is a view that resolves last-write-wins, with the columns
 ``asset_id`` (the whole row key), ``price``, ``timestamp`` (epoch ms) and
 ``size``.  Dropping an old definition never deletes data: the log table is
 external and the published name is a view.  Publishing is safe to repeat.
@@ -12,13 +12,28 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
 
-from tradeflow.schemas import STORE_LOG_SCHEMA
+from tradeflow.operators.latest import LOG_ORDER, STORE_ORDER
+from tradeflow.schemas import STORE_LOG_SCHEMA, TRADE_LOG_SCHEMA
 
 DEFAULT_DATABASE = "market_data"
 DEFAULT_TABLE = "trade_prices"
 
 
+@dataclass(frozen=True)
+class LogLayout:
+    """Columns of a put log, what orders its puts, and whether its folders are trade dates."""
+
+    schema: T.StructType
+    order: tuple[str, ...]
+    by_date: bool
+
+
+STORE_LOG = LogLayout(STORE_LOG_SCHEMA, STORE_ORDER, by_date=True)
+PLAIN_LOG = LogLayout(TRADE_LOG_SCHEMA, LOG_ORDER, by_date=False)
+
+
 @dataclass(frozen=True)
 class Published:
     """A published table, the database's table list and the table's description."""
@@ -32,6 +47,11 @@ def _quote(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
+def sql_text(value: str) -> str:
+    """A string literal."""
+    return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
 def _log_table(database: str, name: str) -> str:
     return f"{_quote(database)}.{_quote(name + '_puts')}"
 
@@ -53,19 +73,24 @@ def drop_definition(spark: SparkSession, database: str, name: str) -> None:
         spark.sql(f"DROP TABLE IF EXISTS {qualified}")
 
 
-def ensure_table(spark: SparkSession, table: str, log_path: str) -> None:
+def column_list(schema: T.StructType) -> str:
+    """The columns of a schema as ``CREATE TABLE`` takes them."""
+    return ", ".join(f"{_quote(f.name)} {f.dataType.simpleString().upper()}" for f in schema)
+
+
+def ensure_table(spark: SparkSession, table: str, log_path: str, layout: LogLayout = STORE_LOG) -> None:
     """Register the put log at ``log_path`` as external table ``table`` if it is not there yet.
 
     An existing definition and its data are left alone; new partitions on disk
     are picked up.
     """
-    columns = ", ".join(f"{_quote(f.name)} {f.dataType.simpleString().upper()}" for f in STORE_LOG_SCHEMA)
-    location = log_path.replace("\\", "\\\\").replace("'", "\\'")
+    partitions = "PARTITIONED BY (trade_date) " if layout.by_date else ""
     spark.sql(
-        f"CREATE TABLE IF NOT EXISTS {table} ({columns}) USING parquet "
-        f"PARTITIONED BY (trade_date) LOCATION '{location}'"
+        f"CREATE TABLE IF NOT EXISTS {table} ({column_list(layout.schema)}) USING parquet "
+        f"{partitions}LOCATION {sql_text(log_path)}"
     )
-    spark.sql(f"ALTER TABLE {table} RECOVER PARTITIONS")
+    if layout.by_date:
+        spark.sql(f"ALTER TABLE {table} RECOVER PARTITIONS")
 
 
 def publish_table(
@@ -74,6 +99,7 @@ def publish_table(
     database: str = DEFAULT_DATABASE,
     name: str = DEFAULT_TABLE,
     database_location: str | None = None,
+    layout: LogLayout = STORE_LOG,
 ) -> Published:
     """Create and select the database, publish ``name`` over the put log at ``log_path``.
 
@@ -82,33 +108,26 @@ def publish_table(
 
     Steps: ``CREATE DATABASE IF NOT EXISTS``; ``USE``; drop any old definition
     of ``name`` and of its log table (external, so files survive); register
-    the log as an external table partitioned by trade_date and recover its
-    partitions; publish ``name`` as a last-write-wins view; list and describe.
+    the log as an external table over the files where they are; publish ``name`` as a last-write-wins view; list and describe.
     """
     db = _quote(database)
-    where = ""
-    if database_location:
-        where = " LOCATION '" + database_location.replace("\\", "\\\\").replace("'", "\\'") + "'"
+    where = f" LOCATION {sql_text(database_location)}" if database_location else ""
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {db}{where}")
     spark.sql(f"USE {db}")
     drop_definition(spark, database, name)
     drop_definition(spark, database, name + "_puts")
     log_table = _log_table(database, name)
-    ensure_table(spark, log_table, log_path)
+    ensure_table(spark, log_table, log_path, layout)
+    order = layout.order[0] if len(layout.order) == 1 else f"struct({', '.join(layout.order)})"
     spark.sql(
         f"""
         CREATE OR REPLACE VIEW {db}.{_quote(name)} AS
         SELECT row_key AS asset_id,
-               current.price AS price,
-               current.timestamp AS timestamp,
-               current.size AS size
-        FROM (
-            SELECT row_key,
-                   max_by(struct(price, timestamp, size),
-                          struct(arrived_at, source_partition, seq)) AS current
-            FROM {log_table}
-            GROUP BY row_key
-        )
+               max_by(price, {order}) AS price,
+               max_by(timestamp, {order}) AS timestamp,
+               max_by(size, {order}) AS size
+        FROM {log_table}
+        GROUP BY row_key
         """
     )
     tables = spark.sql(f"SHOW TABLES IN {db}")
@@ -119,7 +138,8 @@ def publish_table(
 def refresh_published(spark: SparkSession, database: str = DEFAULT_DATABASE, name: str = DEFAULT_TABLE) -> None:
     """Make rows appended after publishing visible: pick up new partitions and files."""
     log_table = _log_table(database, name)
-    spark.sql(f"ALTER TABLE {log_table} RECOVER PARTITIONS")
+    if any(column.isPartition for column in spark.catalog.listColumns(log_table)):
+        spark.sql(f"ALTER TABLE {log_table} RECOVER PARTITIONS")
     spark.sql(f"REFRESH TABLE {log_table}")
 
 

@@ -77,18 +77,16 @@ def read_topic(
 
 
 def write_topic(messages: DataFrame, topic: Topic) -> None:
-    """Publish messages (seq, key, value) to the topic.
+    """Publish messages (seq, row_key, key, value) to the topic.
 
-    To Kafka the key and value go as they are and the broker assigns offsets;
-    with several partitions the messages of one key are first brought to one
-    task in seq order, so the producer sends them in arrival order.  Offline,
-    one append per call: offset = seq, timestamp = the append time.
+    To Kafka the key and value go as they are, in ``sending_order``, and the
+    broker assigns offsets.  Offline, one append per call: offset = seq,
+    timestamp = the append time.
     """
     if topic.is_kafka:
-        if topic.keyed_by_row:
-            messages = messages.repartition("key").sortWithinPartitions("seq")
         (
-            messages.select("key", "value")
+            sending_order(messages)
+            .select("key", "value")
             .write.format("kafka")
             .option("kafka.bootstrap.servers", topic.bootstrap_servers)
             .option("topic", topic.name)
@@ -98,6 +96,16 @@ def write_topic(messages: DataFrame, topic: Topic) -> None:
     topic_records(messages, topic).write.mode("append").parquet(topic.path)
 
 
+def sending_order(messages: DataFrame) -> DataFrame:
+    """Bring the messages of each row key to one task in seq order.
+
+    Tasks send at the same time, so this alone decides which message of a row
+    key gets the greatest offset and stays in the store, however many
+    partitions the topic has.
+    """
+    return messages.repartition("row_key").sortWithinPartitions("seq")
+
+
 def topic_partition(key, partitions: int):
     """Partition of a message key among ``partitions`` (0 when there is one)."""
     if partitions <= 1:
