@@ -10,6 +10,7 @@ import calendar
 import json
 import math
 import re
+import struct
 from collections import defaultdict
 from datetime import datetime, timezone
 
@@ -229,3 +230,30 @@ def group(rows, key):
     for r in rows:
         out[key(r)].append(r)
     return out
+
+
+LOOSE_INSTANT = re.compile(r"(\d{4}-\d{2}-\d{2})[Tt ](\d{2}:\d{2}:\d{2}(?:\.\d{1,9})?)(?:[Zz]|\+00:00)?", re.ASCII)
+
+
+def loose_millis(text):
+    """Epoch milliseconds of an instant spelled in another way than the strict form, else None."""
+    if re.fullmatch("[0-9]{13}", text):
+        return int(text)
+    m = LOOSE_INSTANT.fullmatch(text)
+    return instant_millis(f"{m[1]}T{m[2]}Z") if m else None
+
+
+def dumped_cells(cells):
+    """Row key -> newest bytes per mapped qualifier."""
+    newest = {}
+    for c in cells:
+        row = newest.setdefault(c["row_key"], {})
+        if c["family"] == "price-info" and c["qualifier"] in ("price", "timestamp", "size"):
+            if c["qualifier"] not in row or c["version"] > row[c["qualifier"]][0]:
+                row[c["qualifier"]] = (c["version"], c["value"])
+    return {key: {q: value for q, (_, value) in row.items()} for key, row in newest.items()}
+
+
+def decoded(value, form):
+    """A big-endian number of 8 bytes, else None."""
+    return struct.unpack(form, value)[0] if value is not None and len(value) == 8 else None

@@ -232,3 +232,22 @@ def test_subscription_coverage(spark, tables, which):
     expected = [(s, a, b, len(c)) for s, (a, b, c) in seen.items()]
     actual = [tuple(r) for r in jobs.subscription_coverage(spark, folder).collect()]
     assert same_rows(actual, expected)
+
+
+@pytest.mark.parametrize("which", FOLDERS)
+def test_traded_volume_check(spark, tables, which):
+    folder = tables[which]
+    types, symbols = B.active_sets(_subs(folder))
+    trades, rows = {}, {}
+    for r in sorted(B.distinct_by(_frames(folder), lambda r: r["seq"]), key=lambda r: r["seq"]):
+        outcome, trade = B.classify_frame(r["frame"], types, symbols)
+        if outcome != "published" or B.instant_millis(trade[2]) is None:
+            continue
+        uuid = B.parse_object(r["frame"]).get("uuid")
+        trades[trade[0], uuid if type(uuid) is str else r["seq"]] = trade[3]
+        rows[trade[0], trade[2]] = trade[3]
+    expected = []
+    for symbol in {s for s, _ in trades}:
+        sizes = [[size for (s, _), size in found.items() if s == symbol] for found in (trades, rows)]
+        expected.append((symbol, len(sizes[0]), math.fsum(sizes[0]), len(sizes[1]), math.fsum(sizes[1])))
+    assert same_rows([tuple(r) for r in jobs.traded_volume_check(spark, folder).collect()], expected)

@@ -14,6 +14,12 @@ from pyspark.sql import functions as F
 # The one accepted spelling of an instant.
 ISO_INSTANT_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,9})?Z\z"
 
+# Other spellings of an instant in UTC: t or a space for T; z, +00:00 or nothing for Z.
+LOOSE_INSTANT_PATTERN = (
+    r"^([0-9]{4}-[0-9]{2}-[0-9]{2})[Tt ]([0-9]{2}:[0-9]{2}:[0-9]{2}(?:\.[0-9]{1,9})?)(?:[Zz]|\+00:00)?\z"
+)
+EPOCH_MILLIS_PATTERN = r"^[0-9]{13}\z"
+
 MILLIS_PER_DAY = 86_400_000
 
 
@@ -27,6 +33,16 @@ def instant_millis(text: Column) -> Column:
     return F.when(text.rlike(ISO_INSTANT_PATTERN), F.unix_millis(F.try_to_timestamp(text)))
 
 
+def loose_instant_millis(text: Column) -> Column:
+    """Epoch milliseconds of an instant in any spelling that leaves no doubt; NULL for others.
+
+    Besides the strict form: another separator or zone mark for UTC, no zone,
+    or 13 digits of epoch milliseconds.  A bare date names no instant.
+    """
+    strict = F.regexp_replace(text, LOOSE_INSTANT_PATTERN, "$1T$2Z")
+    return F.when(text.rlike(EPOCH_MILLIS_PATTERN), text.try_cast("bigint")).otherwise(instant_millis(strict))
+
+
 def is_valid_instant(text: Column) -> Column:
     """True when ``text`` is a strict ISO instant naming a real time."""
     return instant_millis(text).isNotNull()

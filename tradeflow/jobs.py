@@ -30,6 +30,8 @@ from tradeflow.plans.end_to_end import PipelinePaths, feed_to_report as run_feed
 from tradeflow.plans.end_to_end import feed_to_store as run_feed_to_store
 from tradeflow.plans.feed_to_topic import read_published, run_feed_to_topic
 from tradeflow.plans.ingest import ingest_topic_batch as run_ingest_batch
+from tradeflow.plans.ingest import recover_time_rejects as run_recovery
+from tradeflow.plans.migration import migrate_cells, read_cell_dump
 from tradeflow.plans.reporting import catalog_report as run_catalog_report
 from tradeflow.plans.reporting import cells_to_report as run_cells_to_report
 from tradeflow.plans.reporting import sql_over_trades as run_sql_over_trades
@@ -43,6 +45,7 @@ from tradeflow.sources.store import TradeStore, as_store_puts, current_rows
 from tradeflow.sources.topic import Topic, read_topic
 from tradeflow.streaming.jobs import start_feed_to_topic, start_ingest
 from tradeflow.streaming.live_report import latest_figures, start_live_report
+from tradeflow.streaming.service import IngestService
 
 # Trigger for the job runs below: process everything available, then stop.
 RUN_ONCE = {"availableNow": True}
@@ -131,6 +134,11 @@ def subscription_coverage(spark: SparkSession, folder: str) -> DataFrame:
     return feed_ops.subscription_coverage(classified, subscriptions)
 
 
+def traded_volume_check(spark: SparkSession, folder: str) -> DataFrame:
+    """Per symbol, the volume traded on the feed against the volume that the trade table keeps."""
+    return feed_ops.traded_volume(_frames(spark, folder), _subscriptions(spark, folder))
+
+
 def feed_to_topic(spark: SparkSession, folder: str) -> DataFrame:
     """Publish in-scope trades to an offline topic, write rejects; return the published messages."""
     paths = _pipeline_paths(spark, "feed-to-topic")
@@ -186,6 +194,22 @@ def ingest_topic_stream(spark: SparkSession, folder: str) -> DataFrame:
     return _current_as_published(store.current())
 
 
+def ingest_until_stopped(spark: SparkSession, folder: str) -> DataFrame:
+    """Run the ingest service until all records are taken; return its accounts per topic partition."""
+    topic = Topic(path=_landed(folder, "topic_messages"))
+    service = IngestService(spark, topic, new_work_dir(spark, "ingest-service"))
+    service.run(stop_requested=lambda: service.rounds > 0)
+    return service.accounts()
+
+
+def recover_time_rejects(spark: SparkSession, folder: str) -> DataFrame:
+    """Ingest the topic, then replay its rejects: store and return trades whose time was only written otherwise."""
+    paths = _pipeline_paths(spark, "recover")
+    store = TradeStore(spark, paths.store)
+    run_ingest_batch(_records(spark, folder), store, paths.ingest_rejects)
+    return run_recovery(store, paths.ingest_rejects)
+
+
 def lateness_profile(spark: SparkSession, folder: str) -> DataFrame:
     """Per asset, lag of accepted topic records behind exchange time (threshold 60 s)."""
     return topic_ops.lateness_profile(topic_ops.message_facts(_records(spark, folder)))
@@ -300,6 +324,16 @@ def symbol_minute_bars(spark: SparkSession, folder: str) -> DataFrame:
     return reports.symbol_minute_bars(_current(spark, folder))
 
 
+def symbol_volatility(spark: SparkSession, folder: str) -> DataFrame:
+    """Per symbol: days with trades, last close and standard deviation of daily returns."""
+    return reports.symbol_volatility(_current(spark, folder))
+
+
+def venue_price_gap(spark: SparkSession, folder: str) -> DataFrame:
+    """Per trade date and spot pair, each venue's average price beside the lowest and highest."""
+    return reports.venue_price_gap(_current(spark, folder))
+
+
 def overwrite_audit(spark: SparkSession, folder: str) -> DataFrame:
     """Row keys with two or more puts, the winner and the size the others lost."""
     return reports.overwrite_audit(_trade_log(spark, folder))
@@ -347,6 +381,15 @@ def import_cells(spark: SparkSession, folder: str) -> DataFrame:
     return cells_to_rows(_cells(spark, folder))
 
 
+def migrate_cell_store(spark: SparkSession, folder: str) -> DataFrame:
+    """Load the old store's cell dump beside the put log; return the trade table's current rows."""
+    root = new_work_dir(spark, "migration")
+    store = TradeStore(spark, f"{root}/store", earlier=as_store_puts(_trade_log(spark, folder)))
+    cells = read_cell_dump(spark, _table(folder, "trade_cells"))
+    current = migrate_cells(cells, store, f"{root}/staging", f"{root}/quarantine")
+    return current.select("row_key", "symbol", "price", "timestamp", "size", "trade_date")
+
+
 def cells_to_report(spark: SparkSession, folder: str) -> DataFrame:
     """avg_price and total_size over rows imported from a cell dump."""
     return run_cells_to_report(_cells(spark, folder))
@@ -455,7 +498,36 @@ STORE_FRESHNESS_SQL = """
     GROUP BY trade_date
 """
 
+SYMBOL_VOLATILITY_SQL = f"""
+    WITH closes AS (
+        SELECT symbol, trade_date, arg_max(price, ("timestamp", seq)) AS close
+        FROM ({CURRENT_ROWS_SQL}) GROUP BY ALL
+        HAVING isfinite(close) AND close > 0
+    ),
+    returns AS (
+        SELECT *, ln(close / lag(close) OVER (PARTITION BY symbol ORDER BY trade_date)) AS daily_return FROM closes
+    )
+    SELECT symbol, count(*) AS days, arg_max(close, trade_date) AS last_close, stddev_samp(daily_return) AS volatility
+    FROM returns GROUP BY symbol
+"""
+
+VENUE_PRICE_GAP_SQL = f"""
+    WITH means AS (
+        SELECT trade_date, regexp_extract(symbol, '^[^_]+_SPOT_(.*)$', 1) AS pair, split_part(symbol, '_', 1) AS venue,
+               count(*) AS trades, avg(price) AS avg_price
+        FROM ({CURRENT_ROWS_SQL})
+        WHERE regexp_full_match(symbol, '[^_]+_SPOT_[^_]+_[^_]+')
+        GROUP BY ALL
+    )
+    SELECT *, min(avg_price) OVER same AS low_avg_price, max(avg_price) OVER same AS high_avg_price
+    FROM means
+    WINDOW same AS (PARTITION BY trade_date, pair)
+    QUALIFY count(*) OVER same > 1
+"""
+
 REFERENCE_SQL = {
+    "symbol_volatility": SYMBOL_VOLATILITY_SQL,
+    "venue_price_gap": VENUE_PRICE_GAP_SQL,
     "daily_vwap_report": DAILY_VWAP_SQL,
     "store_freshness": STORE_FRESHNESS_SQL,
     "current_trades": CURRENT_TRADES_SQL,

@@ -55,6 +55,7 @@ ALL_FACTS = (
     "price",
     "size",
 )
+TRADE_ID = "uuid"
 
 
 def frame_facts(frames: DataFrame, wanted: Sequence[str] = ALL_FACTS) -> DataFrame:
@@ -63,13 +64,13 @@ def frame_facts(frames: DataFrame, wanted: Sequence[str] = ALL_FACTS) -> DataFra
     Columns: the input columns, then those of ``wanted`` among is_object,
     frame_type (text if a JSON string), symbol_id (text if a JSON string),
     has_symbol_key, has_price_key, time_exchange (text if a JSON string),
-    price and size (doubles or NULL); with price and size also price_ok and
-    size_ok (a JSON number or numeric string).  Facts not wanted are not
-    computed.
+    price and size (doubles or NULL), uuid (text if a JSON string; only on
+    demand); with price and size also price_ok and size_ok (a JSON number or
+    numeric string).  Facts not wanted are not computed.
     """
     parsed = J.evaluate_once(frames, frames.columns, {"_obj": J.parse_json_object(F.col("frame"))})
     o = F.col("_obj")
-    names = ("type", "symbol_id", "price", "size", "time_exchange")
+    names = ("type", "symbol_id", "price", "size", "time_exchange", TRADE_ID)
     fields = parsed.select(
         *frames.columns,
         o.isNotNull().alias("is_object"),
@@ -91,8 +92,9 @@ def frame_facts(frames: DataFrame, wanted: Sequence[str] = ALL_FACTS) -> DataFra
         "time_exchange": lambda: text_if_string("time_exchange"),
         "price": lambda: price,
         "size": lambda: size,
+        TRADE_ID: lambda: text_if_string(TRADE_ID),
     }
-    computed = J.evaluate_once(fields, frames.columns, {n: facts[n]() for n in ALL_FACTS if n in wanted})
+    computed = J.evaluate_once(fields, frames.columns, {n: fact() for n, fact in facts.items() if n in wanted})
     if "price" in wanted and "size" in wanted:
         computed = computed.withColumns(
             {"price_ok": F.col("price").isNotNull(), "size_ok": F.col("size").isNotNull()}
@@ -283,6 +285,35 @@ def feed_gap_report(classified: DataFrame) -> DataFrame:
     )
 
 
+def traded_volume(frames: DataFrame, subscriptions: DataFrame) -> DataFrame:
+    """Per symbol: trades and size really traded on the feed, and rows and size that the trade table keeps.
+
+    Counts published frames with a valid time.  Frames of one symbol and uuid
+    are one trade sent again; a frame without a uuid is a trade of its own.
+    The table keeps one row per symbol and time text.  In both cases the
+    greatest seq gives the size.  A frame is parsed once and counts under both
+    identities, which share one shuffle; a trade sent over and over is reduced
+    before it.
+    """
+    facts = with_scope(frame_facts(frames, (*ALL_FACTS, TRADE_ID)), subscriptions)
+    valid = F.col("in_scope") & feed_reason().isNull() & instant_millis(F.col("time_exchange")).isNotNull()
+    trade = F.struct(
+        F.lit(True).alias("traded"),
+        F.col(TRADE_ID).alias("name"),
+        F.when(F.col(TRADE_ID).isNull(), F.col("seq")).alias("own_seq"),
+    )
+    row = F.struct(F.lit(False).alias("traded"), F.col("time_exchange").alias("name"), F.lit(None).cast("bigint").alias("own_seq"))
+    identities = facts.where(valid).select("symbol_id", "seq", "size", F.inline(F.array(trade, row)))
+    counted = identities.groupBy("symbol_id", "traded", "name", "own_seq").agg(F.max_by("size", "seq").alias("size"))
+    traded, stored = F.col("traded"), ~F.col("traded")
+    return counted.groupBy("symbol_id").agg(
+        F.count_if(traded).alias("trades"),
+        F.sum(F.when(traded, F.col("size"))).alias("traded_size"),
+        F.count_if(stored).alias("stored_rows"),
+        F.sum(F.when(stored, F.col("size"))).alias("stored_size"),
+    )
+
+
 def subscription_coverage(classified: DataFrame, subscriptions: DataFrame) -> DataFrame:
     """Per active subscribed symbol: in-scope frames seen, trades published, rows they store.
 

@@ -8,9 +8,11 @@ caller; the operators return full-precision doubles.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tradeflow.functions.jsonfields import is_finite
+
 QUANTILES = (0.05, 0.5, 0.95)
 MILLIS_PER_MINUTE = 60_000
 
@@ -67,6 +69,52 @@ def store_freshness(log: DataFrame, arrivals: DataFrame) -> DataFrame:
     return arrived.groupBy("trade_date").agg(F.max("arrived_at").alias("newest_arrival"), F.count_if(late).alias("late_puts"))
 
 
+def symbol_volatility(current: DataFrame) -> DataFrame:
+    """Per symbol: days with a close, the last close and the standard deviation of daily returns.
+
+    A date's close is the price of its latest trade (ties to the greater seq);
+    closes that are not finite and above 0 are skipped.  A return is the
+    logarithm of a close over the one before it, however many days lie between.
+    With fewer than two returns the volatility is NULL.  Trades are reduced to
+    one close per symbol and date before the closes are put in order.
+    """
+    close = F.max_by("price", F.struct("timestamp", "seq")).alias("close")
+    closes = current.groupBy("symbol", "trade_date").agg(close).where((F.col("close") > 0) & is_finite(F.col("close")))
+    before = F.lag("close").over(Window.partitionBy("symbol").orderBy("trade_date"))
+    returns = closes.withColumn("daily_return", F.log(F.col("close") / before))
+    return returns.groupBy("symbol").agg(
+        F.count(F.lit(1)).alias("days"),
+        F.max_by("close", "trade_date").alias("last_close"),
+        F.stddev_samp("daily_return").alias("volatility"),
+    )
+
+
+def venue_price_gap(current: DataFrame) -> DataFrame:
+    """Per trade date, spot pair and venue: trades and mean price, beside the pair's lowest and highest mean.
+
+    A spot symbol is ``VENUE_SPOT_BASE_QUOTE`` with four parts that are not
+    empty; the pair is ``BASE_QUOTE``.  Pairs with a single venue on a date are
+    left out.  NaN is greater than any number.  Only one row per date, pair and
+    venue is left when the venues are compared.
+    """
+    parts = F.split("symbol", "_")
+    spot = (F.size(parts) == 4) & (parts[1] == "SPOT") & ~F.array_contains(parts, "")
+    pair, venue = F.concat_ws("_", parts[2], parts[3]), parts[0]
+    means = (
+        current.where(spot)
+        .groupBy("trade_date", pair.alias("pair"), venue.alias("venue"))
+        .agg(F.count(F.lit(1)).alias("trades"), F.avg("price").alias("avg_price"))
+    )
+    together = Window.partitionBy("trade_date", "pair")
+    compared = means.select(
+        "*",
+        F.min("avg_price").over(together).alias("low_avg_price"),
+        F.max("avg_price").over(together).alias("high_avg_price"),
+        F.count(F.lit(1)).over(together).alias("venues"),
+    )
+    return compared.where(F.col("venues") > 1).drop("venues")
+
+
 def latest_trade_per_symbol(current: DataFrame) -> DataFrame:
     """Per symbol, the current row with the greatest exchange time, ties to the greater seq."""
     latest = F.max_by(

@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tradeflow.functions import jsonfields as J
-from tradeflow.functions.instants import instant_millis, utc_date
+from tradeflow.functions.instants import instant_millis, loose_instant_millis, utc_date
 from tradeflow.functions.keys import row_key
 
 INGEST_STAGE = "ingest"
@@ -135,15 +135,37 @@ def decode_messages(records: DataFrame) -> DataFrame:
     ).dropDuplicates(POSITION)
 
 
-def topic_rejects(facts: DataFrame) -> DataFrame:
-    """One row per rejected topic position: position, stage, reason, raw value text."""
+def topic_rejects(facts: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
+    """One row per rejected topic position: position, stage, reason, raw value text and ``carry``."""
     return (
         facts.where(F.col("reason").isNotNull())
-        .select(*POSITION, F.lit(INGEST_STAGE).alias("stage"), "reason", F.col("value").alias("raw"))
+        .select(*POSITION, F.lit(INGEST_STAGE).alias("stage"), "reason", F.col("value").alias("raw"), *carry)
         .dropDuplicates(POSITION)
     )
 
 
+def quarantined_records(facts: DataFrame) -> DataFrame:
+    """``topic_rejects`` with the broker append time, which a later replay needs to order its puts."""
+    appended = facts.select(*facts.columns, F.col("timestamp").alias("appended_at"))
+    return topic_rejects(appended, carry=("appended_at",))
+
+
+def replayed_records(rejects: DataFrame) -> DataFrame:
+    """Quarantined records as topic records again."""
+    return rejects.select(*POSITION, F.col("appended_at").alias("timestamp"), F.col("raw").alias("value"))
+
+
+def recovered_trades(facts: DataFrame) -> DataFrame:
+    """Records rejected only for their time text that name a certain instant in another spelling.
+
+    They become accepted facts with that instant; the time text, which is part
+    of the row key, stays as received.
+    """
+    millis = loose_instant_millis(F.col("time_text"))
+    late = facts.where(F.col("reason") == BAD_TIMESTAMP).withColumn("millis", millis)
+    return late.where(F.col("millis").isNotNull()).withColumn("reason", F.lit(None).cast("string"))
+
+
 def accepted_puts(facts: DataFrame) -> DataFrame:
     """Accepted records as puts into the trade store (store log columns).
 

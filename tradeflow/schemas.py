@@ -66,6 +66,18 @@ STORE_LOG_SCHEMA = T.StructType(
     ]
 )
 
+# Offsets taken from a topic, as bitmaps over blocks of offsets.
+OFFSET_BITMAP_SCHEMA = T.StructType(
+    [
+        T.StructField("topic", T.StringType(), True),
+        T.StructField("partition", T.IntegerType(), True),
+        T.StructField("block", T.LongType(), True),
+        T.StructField("accepted", T.BooleanType(), True),
+        T.StructField("offsets", T.BinaryType(), True),
+        T.StructField("last_offset", T.LongType(), True),
+    ]
+)
+
 # One row per compaction of a store: the last append it covers and its folder.
 SNAPSHOT_MANIFEST_SCHEMA = T.StructType(
     [
@@ -96,7 +108,7 @@ FEED_REJECT_SCHEMA = T.StructType(
     ]
 )
 
-# Records set aside by the ingest stage, keyed by topic position.
+# Records set aside by the ingest stage, keyed by topic position, with their broker append time.
 TOPIC_REJECT_SCHEMA = T.StructType(
     [
         T.StructField("topic", T.StringType(), False),
@@ -105,5 +117,6 @@ TOPIC_REJECT_SCHEMA = T.StructType(
         T.StructField("stage", T.StringType(), False),
         T.StructField("reason", T.StringType(), False),
         T.StructField("raw", T.StringType(), True),
+        T.StructField("appended_at", T.TimestampType(), True),
     ]
 )

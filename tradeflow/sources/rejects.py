@@ -17,5 +17,5 @@ def read_feed_rejects(spark: SparkSession, path: str) -> DataFrame:
 
 
 def read_topic_rejects(spark: SparkSession, path: str) -> DataFrame:
-    """Ingest-stage rejects (topic, partition, offset, stage, reason, raw), one row per position."""
+    """Ingest-stage rejects (topic, partition, offset, stage, reason, raw, appended_at), one row per position."""
     return spark.read.schema(TOPIC_REJECT_SCHEMA).parquet(path).dropDuplicates(["topic", "partition", "offset"])

@@ -53,12 +53,17 @@ def by_date(rows: DataFrame) -> DataFrame:
 
 
 class TradeStore:
-    """The put log under ``path`` and the current rows derived from it."""
+    """The put log under ``path`` and the current rows derived from it.
+
+    ``earlier`` are puts (store log columns) of an older log that stays where
+    it is: they are read along with the store's own and never copied.
+    """
 
     _last_write_id = 0
 
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession, path: str, earlier: DataFrame | None = None):
         self.spark = spark
+        self.earlier = earlier
         self.path = path.rstrip("/")
 
     @property
@@ -89,7 +94,12 @@ class TradeStore:
 
     def log(self) -> DataFrame:
         """Every put ever appended, copies included."""
-        return self.spark.read.schema(STORE_LOG_SCHEMA).parquet(self.log_path).select(*LOG_COLUMNS)
+        own = self.spark.read.schema(STORE_LOG_SCHEMA).parquet(self.log_path).select(*LOG_COLUMNS)
+        return own if self.earlier is None else own.unionByName(self.earlier.select(*LOG_COLUMNS))
+
+    def insert_absent(self, puts: DataFrame) -> None:
+        """Append those puts whose row key the store doesn't have yet; rows already there stay as they are."""
+        self.append(puts.join(self.log().select("row_key").distinct(), "row_key", "left_anti"))
 
     def _appended_after(self, cut: int) -> DataFrame:
         # A plain comparison reaches the Parquet reader, which skips files of older writes by

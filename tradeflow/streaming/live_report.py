@@ -25,7 +25,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tradeflow.functions.jsonfields import is_finite
 from tradeflow.operators.latest import STORE_ORDER, latest_per_key
-from tradeflow.operators.topic import accepted_puts, message_facts, topic_rejects
+from tradeflow.operators.topic import accepted_puts, message_facts, quarantined_records
 from tradeflow.plans.ingest import tag_batch
 from tradeflow.sources.store import LOG_COLUMNS, TradeStore
 
@@ -143,7 +143,7 @@ def apply_batch(
         figures = date_subtotals(current).unionByName(untouched).withColumn("batch_id", F.lit(batch_id).cast("bigint"))
         figures.coalesce(1).write.mode("append").partitionBy("batch_id").parquet(figures_path)
         store.append(puts)
-        topic_rejects(facts).write.mode("append").parquet(rejects_path)
+        quarantined_records(facts).write.mode("append").parquet(rejects_path)
     finally:
         facts.unpersist()
 
