@@ -3,7 +3,6 @@
 from tradeflow.functions.cellbytes import cell_to_double, cell_to_long, double_to_cell, long_to_cell
 from tradeflow.functions.instants import instant_millis, is_valid_instant, utc_date
 from tradeflow.functions.jsonfields import (
-    field,
     is_finite,
     json_kind,
     numeric_value,
@@ -20,7 +19,6 @@ __all__ = [
     "instant_millis",
     "is_valid_instant",
     "utc_date",
-    "field",
     "is_finite",
     "json_kind",
     "numeric_value",

@@ -39,19 +39,50 @@ BOOLEAN = "boolean"
 STRUCTURED = "structured"
 
 
-def parse_json_object(text: Column) -> Column:
-    """VARIANT of ``text`` when it is one standard JSON object, else NULL.
+def _marked_pair(text: Column) -> Column:
+    """VARIANT of an array of ``text`` and a fixed mark; NULL if the text is no object.
 
-    ``try_parse_json`` stops after the first value and ignores what follows.  So
-    the text is parsed as the first of two array elements: the second one, a
-    fixed mark, is found only if nothing else stands between them.
+    ``try_parse_json`` stops after the first value and ignores what follows, so
+    the mark is the second element only if nothing stands between them.
     """
     trimmed = F.trim(text, F.lit(JSON_WHITESPACE))
     looks_like_object = trimmed.startswith("{") & trimmed.endswith("}")
-    pair = F.when(looks_like_object, F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{END_MARK}"]'))))
-    ends = lambda parsed: F.try_variant_get(parsed, "$[1]", "string") == END_MARK
+    return F.when(looks_like_object, F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{END_MARK}"]'))))
+
+
+def _is_whole(pair: Column) -> Column:
+    return F.coalesce(F.try_variant_get(pair, "$[1]", "string") == END_MARK, F.lit(False))
+
+
+def parse_json_object(text: Column) -> Column:
+    """VARIANT of ``text`` when it is one standard JSON object, else NULL."""
     # The one-element array has the text parsed once for both uses.
-    return F.transform(F.array(pair), lambda parsed: F.when(ends(parsed), F.try_variant_get(parsed, "$[0]", "variant")))[0]
+    whole = lambda pair: F.when(_is_whole(pair), F.try_variant_get(pair, "$[0]", "variant"))
+    return F.transform(F.array(_marked_pair(text)), whole)[0]
+
+
+def with_members(frame, keep, text: Column, names):
+    """``keep`` columns of ``frame`` plus what ``text`` holds, parsed once per row.
+
+    Adds ``is_object`` (one standard JSON object) and for each of ``names``
+    the member's value as a VARIANT and its kind (see ``value_of``, ``kind_of``).
+    """
+    parsed = evaluate_once(frame, keep, {"_pair": _marked_pair(text)})
+    member = lambda name: F.when(F.col("is_object"), F.try_variant_get("_pair", f"$[0]['{name}']", "variant"))
+    whole = evaluate_once(parsed, [*keep, "_pair"], {"is_object": _is_whole(F.col("_pair"))})
+    values = evaluate_once(whole, [*keep, "is_object"], {f"_v_{name}": member(name) for name in names})
+    known = [*keep, "is_object", *(f"_v_{name}" for name in names)]
+    return evaluate_once(values, known, {f"_k_{name}": json_kind(value_of(name)) for name in names})
+
+
+def value_of(name: str) -> Column:
+    """The member's value in a frame from ``with_members``."""
+    return F.col(f"_v_{name}")
+
+
+def kind_of(name: str) -> Column:
+    """The member's kind in a frame from ``with_members``."""
+    return F.col(f"_k_{name}")
 
 
 def evaluate_once(frame, keep, computed: dict):
@@ -67,11 +98,6 @@ def evaluate_once(frame, keep, computed: dict):
     return frame.select(*keep, F.inline(F.array(packed)))
 
 
-def field(obj: Column, name: str) -> Column:
-    """The member ``name`` of a parsed object as a VARIANT (NULL if absent)."""
-    return F.try_variant_get(obj, f"$['{name}']", "variant")
-
-
 def json_kind(value: Column) -> Column:
     """One of missing, null, string, number, boolean or structured."""
     schema = F.schema_of_variant(value)

@@ -57,6 +57,18 @@ ALL_FACTS = (
 )
 TRADE_ID = "uuid"
 
+# The frame's member that each fact comes from.
+MEMBER_OF_FACT = {
+    "frame_type": "type",
+    "symbol_id": "symbol_id",
+    "has_symbol_key": "symbol_id",
+    "has_price_key": "price",
+    "time_exchange": "time_exchange",
+    "price": "price",
+    "size": "size",
+    TRADE_ID: TRADE_ID,
+}
+
 
 def frame_facts(frames: DataFrame, wanted: Sequence[str] = ALL_FACTS) -> DataFrame:
     """Parse each frame once and expose the facts the feed rules need.
@@ -68,33 +80,24 @@ def frame_facts(frames: DataFrame, wanted: Sequence[str] = ALL_FACTS) -> DataFra
     demand); with price and size also price_ok and size_ok (a JSON number or
     numeric string).  Facts not wanted are not computed.
     """
-    parsed = J.evaluate_once(frames, frames.columns, {"_obj": J.parse_json_object(F.col("frame"))})
-    o = F.col("_obj")
-    names = ("type", "symbol_id", "price", "size", "time_exchange", TRADE_ID)
-    fields = parsed.select(
-        *frames.columns,
-        o.isNotNull().alias("is_object"),
-        *[J.field(o, n).alias(f"_v_{n}") for n in names],
-    )
-    kinds = {n: J.json_kind(F.col(f"_v_{n}")) for n in names}
+    members = list(dict.fromkeys(MEMBER_OF_FACT[n] for n in wanted if n in MEMBER_OF_FACT))
+    parsed = J.with_members(frames, frames.columns, F.col("frame"), members)
 
     def text_if_string(name: str) -> Column:
-        return F.when(kinds[name] == J.STRING, J.scalar_text(F.col(f"_v_{name}")))
+        return F.when(J.kind_of(name) == J.STRING, J.scalar_text(J.value_of(name)))
 
-    price = J.numeric_value(kinds["price"], F.col("_v_price"))
-    size = J.numeric_value(kinds["size"], F.col("_v_size"))
     facts = {
         "is_object": lambda: F.col("is_object"),
         "frame_type": lambda: text_if_string("type"),
         "symbol_id": lambda: text_if_string("symbol_id"),
-        "has_symbol_key": lambda: kinds["symbol_id"] != J.MISSING,
-        "has_price_key": lambda: kinds["price"] != J.MISSING,
+        "has_symbol_key": lambda: J.kind_of("symbol_id") != J.MISSING,
+        "has_price_key": lambda: J.kind_of("price") != J.MISSING,
         "time_exchange": lambda: text_if_string("time_exchange"),
-        "price": lambda: price,
-        "size": lambda: size,
+        "price": lambda: J.numeric_value(J.kind_of("price"), J.value_of("price")),
+        "size": lambda: J.numeric_value(J.kind_of("size"), J.value_of("size")),
         TRADE_ID: lambda: text_if_string(TRADE_ID),
     }
-    computed = J.evaluate_once(fields, frames.columns, {n: fact() for n, fact in facts.items() if n in wanted})
+    computed = J.evaluate_once(parsed, frames.columns, {n: fact() for n, fact in facts.items() if n in wanted})
     if "price" in wanted and "size" in wanted:
         computed = computed.withColumns(
             {"price_ok": F.col("price").isNotNull(), "size_ok": F.col("size").isNotNull()}

@@ -79,28 +79,20 @@ def message_facts(records: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
     NULL), reason (NULL when accepted).
     """
     values = message_values(records, carry)
-    parsed = J.evaluate_once(values, values.columns, {"_obj": J.parse_json_object(F.col("value"))})
-    o = F.col("_obj")
-    fields = parsed.select(
-        *values.columns,
-        o.isNotNull().alias("_is_object"),
-        *[J.field(o, n).alias(f"_v_{n}") for n in MESSAGE_FIELDS],
-    )
-    kinds = {n: J.json_kind(F.col(f"_v_{n}")) for n in MESSAGE_FIELDS}
+    parsed = J.with_members(values, values.columns, F.col("value"), MESSAGE_FIELDS)
 
     def as_text(name: str) -> Column:
-        value = F.col(f"_v_{name}")
-        number = F.when(kinds[name] == J.NUMBER, J.written_number(F.col("value"), name))
-        return number.when(kinds[name].isin(*TEXT_KINDS), J.scalar_text(value))
+        number = F.when(J.kind_of(name) == J.NUMBER, J.written_number(F.col("value"), name))
+        return number.when(J.kind_of(name).isin(*TEXT_KINDS), J.scalar_text(J.value_of(name)))
 
     typed = J.evaluate_once(
-        fields,
-        [*values.columns, "_is_object"],
+        parsed,
+        [*values.columns, "is_object"],
         {
             "assetId": as_text("assetId"),
-            "price": J.numeric_value(kinds["price"], F.col("_v_price")),
+            "price": J.numeric_value(J.kind_of("price"), J.value_of("price")),
             "time_text": as_text("timestamp"),
-            "size": J.numeric_value(kinds["size"], F.col("_v_size")),
+            "size": J.numeric_value(J.kind_of("size"), J.value_of("size")),
         },
     )
     fields_ok = (
@@ -111,7 +103,7 @@ def message_facts(records: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
     )
     millis = instant_millis(F.col("time_text"))
     reason = (
-        F.when(~F.col("_is_object"), F.lit(MALFORMED_JSON))
+        F.when(~F.col("is_object"), F.lit(MALFORMED_JSON))
         .when(~fields_ok, F.lit(BAD_FIELD))
         .when(millis.isNull(), F.lit(BAD_TIMESTAMP))
     )
