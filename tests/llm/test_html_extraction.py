@@ -45,6 +45,37 @@ def test_text_outside_the_template_stays(spark):
     assert found == expected | {30: "Top\nA rare layout"}
 
 
+def extracted(spark, layouts, pages=6):
+    """Texts by layout number of hosts with one made-up layout each."""
+    rows = [(100 * k + i, f"https://{k}.example/{i}", layout.format(n=i)) for k, layout in enumerate(layouts) for i in range(pages)]
+    found = extract_pages(spark, spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
+    return {(r.id // 100, r.id % 100): r.text for r in found}
+
+
+BODY = "<p>Story {n} begins with many words of its own.</p><p>And it ends after {n} more.</p>"
+BODY_TEXT = "Story {n} begins with many words of its own.\nAnd it ends after {n} more."
+
+
+@pytest.mark.parametrize("pages", [1, 6])
+def test_names_and_forms_around_whole_pages_keep_their_text(spark, pages):
+    named = ["content with-sidebar", "search-results-page", "share-price", "sidebar", "comment-42", "adventure"]
+    layouts = [f'<body><nav>no</nav><div class="{name}">{BODY}</div><footer>no</footer>' for name in named]
+    layouts += [f'<body><form id="f{{n}}"><nav>no</nav>{wrap}<div class="ad-slot">no</div></form><footer>no</footer>' for wrap in (BODY, f"<article>{BODY}</article>")]
+    expected = {(k, i): BODY_TEXT.format(n=i) for k in range(len(layouts)) for i in range(pages)}
+    assert extracted(spark, layouts, pages) == expected
+
+
+def test_long_comments_and_notices_stay_out(spark):
+    comments = f'<body><article>{BODY}</article><div class="comments">{"<p>I, {n}, disagree.</p>" * 9}</div><div id="cookieNotice">{"We like them. " * 40}</div>'
+    assert extracted(spark, [comments]) == {(0, i): BODY_TEXT.format(n=i) for i in range(6)}
+
+
+def test_template_decides_where_names_say_nothing(spark):
+    found = extracted(spark, [PLAIN])
+    for i in range(6):
+        assert found[0, i] == PLAIN_EXPECTED.format(n=i) != main_text(PLAIN.format(n=i))
+
+
 def test_empty_table(spark):
     assert extract_pages(spark, spark.createDataFrame([], "page_id long, url string, html string")).collect() == []
 

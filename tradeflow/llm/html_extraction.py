@@ -8,14 +8,19 @@ are the template.  Each template tag opens a slot for the text right inside it.
 are judged once per host, from all its pages: the article where the template
 has one, else every slot that is not made of links and does not say the same on
 every page.  A chosen slot is taken with all that is nested in it.  Text in a
-container outside the template stays too, unless it is around an article by name.
+container outside the template stays too.
+
+Some tags and names, such as ``form`` or ``sidebar``, hint at what surrounds an
+article.  A hint counts for nothing where a host's pages show otherwise: a
+container that holds most of their text, with next to nothing outside, is never
+left out.
 """
 
 from __future__ import annotations
 
 import re
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Collection, Iterator
 from html import unescape
 
 import pyarrow as pa
@@ -57,26 +62,43 @@ AROUND_NAMES = set(
 AROUND_ARTICLES = set("ad advert advertisement comment promo recommended related reply sponsored".split())
 HEADER_NAMES = {"header", "masthead", "topbar"}
 
+# Words that may stand beside these in one name, as in ad-slot or main-nav.
+NEUTRAL = set("area bar block bottom box button buttons container form inner item left links list main panel posts right section slot top unit widget wrap wrapper".split())
+WORDS = re.compile(r"[a-z]+|[A-Z][a-z]*|[A-Z]+")
+
+# A hinted container is spared if it holds more than this share of the text and this many times
+# what lies outside all of them, on at least this share of a host's pages.
+SPARED_SHARE = 0.5
+SPARED_TIMES = 4
+SPARED_PAGES = 0.1
+
 
-def _open_tag(tag: str, attributes: str, in_article: bool) -> tuple[str, bool]:
-    """The tag's key in a template, and whether it is something around an article by name."""
+def _named(names: list[str], wanted: set[str]) -> bool:
+    """Whether a whole name says one of the wanted words: ad-slot is an ad, share-price is not for sharing."""
+    split = [{word.lower() for word in WORDS.findall(name)} for name in names]
+    return any(words & wanted and words <= wanted | NEUTRAL for words in split)
+
+
+def _open_tag(tag: str, attributes: str, in_article: bool, spared: Collection[str]) -> tuple[str, bool]:
+    """The tag's key in a template, and whether it hints at something around an article and isn't spared."""
     names = {m[1].lower(): m[2] or m[3] or m[4] or "" for m in NAMES.finditer(attributes)} if attributes else {}
-    words = set(re.findall(r"[a-z0-9]+|[A-Z][a-z0-9]*|[A-Z]+", " ".join(names.values())))
-    words = {word.lower() for word in words}
-    headed = (tag == "header" or bool(words & HEADER_NAMES)) and not in_article
-    named = words & (AROUND_ARTICLES if tag == "article" else AROUND_NAMES)
-    around = tag in AROUND or headed or (bool(named) and tag not in ("body", "main"))
+    each = " ".join(names.values()).split()
+    headed = not in_article and (tag == "header" or _named(each, HEADER_NAMES))
+    named = tag not in ("body", "main") and _named(each, AROUND_ARTICLES if tag == "article" else AROUND_NAMES)
+    around = tag in AROUND or headed or named
     name = names.get("class") or names.get("id") or ""
-    if tag in ARTICLES:  # names such as post-123 differ on every page
+    if around or tag in ARTICLES:  # names such as post-123 differ on every page
         name = " ".join(word for word in name.split() if not NUMBERED.search(word))
-    return f"{tag}.{name}", around
+    key = f"{tag}.{name}"
+    return key, around and key not in spared
 
 
-def texts_in_page(html: str) -> Iterator[tuple[list[tuple[str, str, bool]], str, bool, bool]]:
+def texts_in_page(html: str, spared: Collection[str] = ()) -> Iterator[tuple[list[tuple[str, str, bool]], str, bool, bool]]:
     """(open tags, text, starts a block, is in a link) for every stretch of text and every opened tag.
 
     An open tag is (name, key, around).  Unclosed tags end with the tag around
-    them; end tags without a start are ignored.
+    them; end tags without a start are ignored.  ``spared`` are keys of tags
+    that are never around an article on this host.
     """
     stack: list[tuple[str, str, bool]] = []
     at, fresh, articles, links = 0, True, 0, 0
@@ -106,17 +128,36 @@ def texts_in_page(html: str) -> Iterator[tuple[list[tuple[str, str, bool]], str,
         else:
             if stack and stack[-1][0] == tag and tag in ("p", "li"):
                 stack.pop()
-            stack.append((tag, *_open_tag(tag, m[4], articles > 0)))
+            stack.append((tag, *_open_tag(tag, m[4], articles > 0, spared)))
             articles += tag in ARTICLES
             yield stack, "", fresh, False
     if at < len(html):
         yield stack, html[at:], fresh, links > 0
 
 
-def _tags_in_page(html: str) -> dict[str, list]:
+def _hints_in_page(html: str) -> tuple[dict[str, list[int]], int, int]:
+    """By key of a hinted container: characters inside it and their hash; then those of the page, and outside of all.
+
+    Characters in links don't count.
+    """
+    found: dict[str, list[int]] = defaultdict(lambda: [0, 0])
+    total = outside = 0
+    for stack, text, _, linked in texts_in_page(html):
+        text = text.strip()
+        if text and not linked:
+            total += len(text)
+            hinted = {key for _, key, around in stack if around}
+            outside += len(text) * (not hinted)
+            for key in hinted:
+                found[key][0] += len(text)
+                found[key][1] = xxh64_intdigest(text.encode("utf-8", "replace"), found[key][1]) >> 1
+    return found, total, outside
+
+
+def _tags_in_page(html: str, spared: Collection[str]) -> dict[str, list]:
     """By container key: times opened, characters right inside, of these in links, hash of the text, around, article."""
     found: dict[str, list] = defaultdict(lambda: [0, 0, 0, 0, False, False])
-    for stack, text, _, linked in texts_in_page(html):
+    for stack, text, _, linked in texts_in_page(html, spared):
         if not text:
             name, key, around = stack[-1]
             if name in CONTAINERS:
@@ -134,7 +175,7 @@ def _tags_in_page(html: str) -> dict[str, list]:
     return found
 
 
-def main_text(html: str | None, slots: dict[str, bool] | None = None) -> str:
+def main_text(html: str | None, slots: dict[str, bool] | None = None, spared: Collection[str] = ()) -> str:
     """Text blocks of a page, one a line, without the template's slots that are not main text.
 
     slots: by container key, whether the template's slot is main text.  A page
@@ -144,7 +185,7 @@ def main_text(html: str | None, slots: dict[str, bool] | None = None) -> str:
     parts: list[tuple[bool, str]] = []
     kept: list[tuple[bool, str]] = []
     skipped = found = False
-    for stack, text, fresh, _ in texts_in_page(html):
+    for stack, text, fresh, _ in texts_in_page(html, spared):
         skipped |= fresh
         if not text or any(around for _, _, around in stack):
             continue
@@ -163,12 +204,40 @@ def main_text(html: str | None, slots: dict[str, bool] | None = None) -> str:
     return "\n".join(line for line in lines if line)
 
 
+def spared_containers(pages: DataFrame) -> DataFrame:
+    """(of, spared): for hosts of (host, html) the hinted containers that hold their pages' own text."""
+
+    def task(batches):
+        for batch in batches:
+            rows = []
+            for i, html in enumerate(batch.column("html")):
+                found, total, outside = _hints_in_page(html.as_py() or "")
+                rows += [(i, key, inside, said, total, outside) for key, (inside, said) in found.items()]
+            columns = list(zip(*rows)) or [[]] * 6
+            at = pa.array(columns[0], pa.int64())
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("host").take(at), pa.array(columns[1], pa.string()), *(pa.array(c, pa.int64()) for c in columns[2:])],
+                ["host", "key", "inside", "said", "total", "outside"],
+            )
+
+    found = pages.select("host", "html").mapInArrow(task, "host string, key string, inside long, said long, total long, outside long")
+    found = found.groupBy("host", "key").agg(
+        F.count("*").alias("pages"),
+        *(F.sum(name).alias(name) for name in ("inside", "total", "outside")),
+        ((F.min("said") == F.max("said")) & (F.count("*") > 1)).alias("constant"),
+    )
+    most = (F.col("inside") > SPARED_SHARE * F.col("total")) & (F.col("inside") > SPARED_TIMES * F.col("outside"))
+    hosts = pages.groupBy("host").agg(F.count("*").alias("all_pages")).withColumnRenamed("host", "of")
+    kept = found.where(most & ~F.col("constant")).join(hosts, F.col("host") == F.col("of"))
+    return kept.where(F.col("pages") >= SPARED_PAGES * F.col("all_pages")).groupBy("of").agg(F.collect_list("key").alias("spared"))
+
+
 def deduce_templates(pages: DataFrame) -> DataFrame:
-    """(of, slots): for each host of (host, id, html) the template's container keys and which hold main text."""
+    """(of, slots): for each host of (host, id, html, spared) the template's container keys and which hold main text."""
 
     def task(batches):
         for batch in batches:
-            rows = [(i, key, *tag) for i, html in enumerate(batch.column("html")) for key, tag in _tags_in_page(html.as_py() or "").items()]
+            rows = [(i, key, *tag) for i, html in enumerate(batch.column("html")) for key, tag in _tags_in_page(html.as_py() or "", batch.column("spared")[i].as_py() or ()).items()]
             columns = list(zip(*rows)) or [[]] * 8
             kinds = [pa.string(), *[pa.int64()] * 4, pa.bool_(), pa.bool_()]
             at = pa.array(columns[0], pa.int64())
@@ -178,7 +247,7 @@ def deduce_templates(pages: DataFrame) -> DataFrame:
             )
 
     page = F.xxhash64("id", "html").alias("page")
-    tags = pages.select("host", page, "html").mapInArrow(
+    tags = pages.select("host", page, "html", "spared").mapInArrow(
         task, "host string, page long, key string, times long, chars long, linked long, said long, around boolean, article boolean"
     )
     tags = tags.groupBy("host", "key").agg(
@@ -210,18 +279,20 @@ def extract_pages(spark: SparkSession, pages: DataFrame, id_col: str = "page_id"
     """
     host = F.lower(F.coalesce(F.regexp_extract(url_col, HOST, 1), F.lit("")))
     pages = pages.select(F.col(id_col).alias("id"), F.col(url_col).alias("url"), F.col(html_col).alias("html"), host.alias("host"))
+    spared = materialize(spark, spared_containers(pages), "spared")
+    pages = pages.join(spared, F.col("host") == F.col("of"), "left").drop("of")
     templates = materialize(spark, deduce_templates(pages), "templates")
 
     def task(batches):
         for batch in batches:
             known, texts = {}, []
-            for host, html, slots in zip(*(batch.column(name) for name in ("host", "html", "slots"))):
+            for host, html, slots, spared in zip(*(batch.column(name) for name in ("host", "html", "slots", "spared"))):
                 if host not in known:
-                    known[host] = {slot["key"]: slot["main"] for slot in slots.as_py() or []}
-                texts.append(main_text(html.as_py(), known[host]))
+                    known[host] = {slot["key"]: slot["main"] for slot in slots.as_py() or []}, spared.as_py() or ()
+                texts.append(main_text(html.as_py(), *known[host]))
             yield pa.RecordBatch.from_arrays([batch.column("id"), batch.column("url"), pa.array(texts, pa.string())], ["id", "url", "text"])
 
-    joined = pages.join(templates, F.col("host") == F.col("of"), "left").select("id", "url", "host", "html", "slots")
+    joined = pages.join(templates, F.col("host") == F.col("of"), "left").select("id", "url", "host", "html", "slots", "spared")
     return joined.mapInArrow(task, f"id {pages.schema['id'].dataType.simpleString()}, url string, text string")
 
 
