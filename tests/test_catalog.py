@@ -46,12 +46,12 @@ def test_snapshot_is_a_partitioned_table_that_a_rerun_replaces(spark, scratch, t
     log = spark.read.parquet(f"{tables['small']}/trade_log.parquet")
     name = "snapshot_of_trades"
     spark.sql(f"CREATE OR REPLACE VIEW default.{name} AS SELECT 1 AS old")
-    first = snapshot_current(spark, log, f"{scratch}/snapshots", name)
+    first = snapshot_current(spark, log, f"{scratch}/snapshots", name, "default")
     assert spark.catalog.getTable(f"default.{name}").tableType == "EXTERNAL"
     assert [c.name for c in spark.catalog.listColumns(f"default.{name}") if c.isPartition] == ["trade_date"]
     day = log.agg(F.min("trade_date")).first()[0]
     for rows in (log, log.where(F.col("trade_date") > day), log):
-        kept = snapshot_current(spark, rows, f"{scratch}/snapshots", name)
+        kept = snapshot_current(spark, rows, f"{scratch}/snapshots", name, "default")
         table = spark.table(f"default.{name}")
         assert table.columns == TRADE_LOG_SCHEMA.names
         assert sorted(map(tuple, table.collect())) == sorted(map(tuple, kept.collect()))

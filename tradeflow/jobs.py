@@ -356,6 +356,7 @@ def approx_price_quantiles(spark: SparkSession, folder: str) -> DataFrame:
 
 # Catalog name of the snapshot of current rows.
 SNAPSHOT_NAME = "trade_snapshot"
+SNAPSHOT_DATABASE = "default"
 
 
 def snapshot_current(spark: SparkSession, folder: str) -> DataFrame:
@@ -365,7 +366,7 @@ def snapshot_current(spark: SparkSession, folder: str) -> DataFrame:
     catalog table ``trade_snapshot`` to the newest one.
     """
     root = f"{checkpoint_root(spark)}/snapshots"
-    return run_snapshot(spark, _trade_log(spark, folder), root, SNAPSHOT_NAME)
+    return run_snapshot(spark, _trade_log(spark, folder), root, SNAPSHOT_NAME, SNAPSHOT_DATABASE)
 
 
 # ----------------------------------------------------------------------- cells

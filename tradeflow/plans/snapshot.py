@@ -49,10 +49,13 @@ def snapshot_current(
     trade_log: DataFrame,
     root: str,
     table: str | None = None,
-    database: str = "default",
+    database: str | None = None,
 ) -> DataFrame:
-    """Write current rows of ``trade_log`` under ``root``; return the new snapshot's rows."""
+    """Write current rows of ``trade_log`` under ``root``; return the new snapshot's rows.
+
+    ``table`` lies in ``database``, or in the current one.
+    """
     version = write_snapshot(current_rows(trade_log), root)
     if table:
-        point_table(spark, database, table, version)
+        point_table(spark, database or spark.catalog.currentDatabase(), table, version)
     return read_snapshot(spark, version)
