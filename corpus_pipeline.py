@@ -36,8 +36,8 @@ def keep_one_of_near_duplicates(spark: SparkSession, documents: DataFrame, sf_di
     """
     row = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", F.xxhash64("text").alias("version"))
     kept = near_duplicates(spark, documents.select(row.alias("row"), "text"), "row").select("component").distinct()
-    named = documents.withColumn("component", row)
-    return named.join(kept, named["component"].eqNullSafe(kept["component"]), "left_semi").dropDuplicates(["component"]).drop("component")
+    whole = documents.select(row.alias("row"), F.struct("*").alias("document"))
+    return whole.join(kept, whole["row"].eqNullSafe(kept["component"]), "left_semi").dropDuplicates(["row"]).select("document.*")
 
 
 def drop_contaminated(spark: SparkSession, documents: DataFrame, sf_dir: str) -> DataFrame:
@@ -49,10 +49,10 @@ def drop_contaminated(spark: SparkSession, documents: DataFrame, sf_dir: str) ->
 def mix_to_weights(spark: SparkSession, documents: DataFrame, sf_dir: str) -> DataFrame:
     """Take each document as often as the source mix does: never, once or twice."""
     mix = mix_sources(spark, documents).where("times > 0")
-    mix = mix.select(F.col("id").alias("mixed_id"), F.col("source").alias("mixed_source"), F.sequence(F.lit(1), F.col("times").cast("int")).alias("turns"))
-    same = documents["doc_id"].eqNullSafe(mix["mixed_id"]) & documents["source"].eqNullSafe(mix["mixed_source"])
-    taken = documents.join(mix, same).select(*(documents[name] for name in documents.columns), F.explode("turns"))
-    return taken.select(*(F.col(f"`{name}`") for name in documents.columns))
+    whole = documents.select(F.struct("*").alias("document"))
+    same = F.col("document.doc_id").eqNullSafe(mix["id"]) & F.col("document.source").eqNullSafe(mix["source"])
+    turns = F.explode(F.sequence(F.lit(1), mix["times"].cast("int")))
+    return whole.join(mix, same).select("document", turns).select("document.*")
 
 
 def write_token_files(spark: SparkSession, documents: DataFrame, sf_dir: str) -> DataFrame:
