@@ -37,3 +37,13 @@ def test_one_row_of_each_near_duplicate_group_stays(spark):
     found = corpus_pipeline.keep_one_of_near_duplicates(spark, table, "")
     assert found.columns == table.columns
     assert sorted(map(tuple, found.collect()), key=lambda row: row[1]) == [(1, text(1)), (3, text(3)), (None, text(4)), (None, text(5))]
+
+
+def test_columns_may_have_any_names(spark):
+    names = ["component", "row", "document", "id", "turns", "times", "size", "listed_id"]
+    rows = [(i, " ".join(f"w{i}x{j}" for j in range(40)), "s", *names) for i in range(20)]
+    table = spark.createDataFrame(rows, ", ".join(["doc_id long, text string, source string", *(f"{name} string" for name in names)]))
+    for stage in (corpus_pipeline.keep_good_documents, corpus_pipeline.keep_one_of_near_duplicates, corpus_pipeline.mix_to_weights):
+        found = stage(spark, table, "")
+        assert found.columns == table.columns
+        assert {tuple(row) for row in found.collect()} == set(rows)
