@@ -11,7 +11,8 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tradeflow.llm import repeats
-from tradeflow.llm.repeats import _repeats_in_array, maximal_repeats, remove_repeats, suffix_ranks
+from tradeflow.llm.repeats import _repeats_in_array, finer_keys, maximal_repeats, remove_repeats, stretches, suffix_ranks
+from tradeflow.llm.text import bit_table, prefix_sums
 
 
 def plain_removal(texts, least):
@@ -67,6 +68,36 @@ def test_memory_follows_the_length_of_a_repeated_pattern():
     assert start.min() == 0 and (start + length).max() == len(text) and peak < 200_000_000
 
 
+def test_finer_keys_are_equal_for_equal_passages_and_part_near_copies():
+    draw, least = random.Random(4), 400
+    words = ["".join(draw.choice("abcdefgh") for _ in range(7)) for _ in range(200)]
+    copies = []
+    for i in range(300):  # near copies: one text with two words replaced
+        copy = words.copy()
+        for at in draw.sample(range(len(words)), 2):
+            copy[at] = draw.choice(words)
+        copies.append(" ".join(copy).encode())
+    copies += [b"x" * 900, b"xyz" * 300]
+    data, starts = np.frombuffer(b"".join(copies), np.uint8), np.cumsum([0, *map(len, copies)])
+    owner, first, count, key, _, _ = stretches(data, starts, least)
+    at = np.concatenate([np.arange(a, a + n) for a, n in zip(starts[owner] + first, count)])
+    finer = finer_keys(prefix_sums(data), at, np.repeat(key, count), least)
+    known, raw = {}, data.tobytes()
+    for i, name in zip(at.tolist(), finer.tolist()):
+        assert known.setdefault(raw[i : i + least], name) == name
+    passages = lambda keys: max(Counter(keys[raw[i : i + least]] for i in {raw[i : i + least]: i for i in at.tolist()}.values()).values())
+    coarse = dict(zip((raw[i : i + least] for i in at.tolist()), np.repeat(key, count).tolist()))
+    assert passages(known) * 10 < passages(coarse)
+
+
+def test_bit_table_marks_the_low_bits(spark):
+    hashes = [0, 1, -1, 32767, 32768, 65535, 1 << 40, (1 << 20) - 2]
+    table = spark.createDataFrame([(h,) for h in hashes], "hash long")
+    for bits in (15, 18):
+        assert set(np.flatnonzero(bit_table(table, table["hash"], bits))) == {h % (1 << bits) for h in hashes}
+        assert not bit_table(table.limit(0), table["hash"], bits).any()
+
+
 def run(spark, texts, least):
     rows = [(i, t, "clash") for i, t in enumerate(texts)]
     found = remove_repeats(spark, spark.createDataFrame(rows, "doc_id long, text string, version string").repartition(3), least=least)

@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tradeflow.llm.text import ALPHANUMERIC, LOWER, mix, prefix_sums, runs, substring_hashes, text_slices
+from tradeflow.llm.text import ALPHANUMERIC, LOWER, bit_table, mix, prefix_sums, runs, substring_hashes, text_slices
 
 SPAN_WORDS = 10
 GRAM_WORDS = 5
@@ -137,8 +137,7 @@ def find_contamination(
         "hash", F.coalesce(F.col("id").cast("string"), F.lit("")).alias("item"), F.col("context").alias("item_context"),
         F.least("words", F.lit(SPAN_WORDS)).alias("needed"),
     ).distinct()
-    sieve = np.zeros(1 << SIEVE_BITS, bool)
-    sieve[[row[0] for row in items.select(F.col("hash").bitwiseAND((1 << SIEVE_BITS) - 1)).distinct().collect()]] = True
+    sieve = bit_table(items, F.col("hash"), SIEVE_BITS)
 
     left, right = SPAN_WORDS - GRAM_WORDS, SPAN_WORDS
     hits = (

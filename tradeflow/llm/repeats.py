@@ -9,6 +9,8 @@ exact copies, and only if its key occurs elsewhere.  A passage that very many
 documents share brings along different text at its ends each time; such
 crowded stretches are first cut down to the starts that do repeat, by counts
 that combine before their shuffle, and then are copies of each other again.
+Their starts also get finer keys, so no suffix array takes in a whole family of
+near copies.
 
 Each array sorts its suffixes and scans their common prefixes with a stack,
 which closes one interval for each repeated string.  An interval whose members
@@ -23,7 +25,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tradeflow.llm.text import materialize, prefix_sums, substring_hashes, text_slices
+from tradeflow.llm.text import bit_table, materialize, prefix_sums, substring_hashes, text_slices
 
 LEAST_BYTES = 400
 GRAM_BYTES = 128
@@ -31,6 +33,7 @@ ARRAY_BYTES = 1_000_000  # of text in one suffix array, on average
 COPIED_BYTES = 100_000_000  # of suffixes that one array may copy to sort them
 CROWDED = 2000  # different stretches with one key
 SIEVE_BITS = 22
+NEAR_STARTS = 64  # at most this many neighbouring starts share a finer key, unless the text repeats itself
 
 
 def _slide(values: np.ndarray, width: int, pick) -> np.ndarray:
@@ -70,6 +73,25 @@ def stretches(data: np.ndarray, starts: np.ndarray, least: int) -> tuple[np.ndar
     return owner[first], first - starts[owner[first]], end - first, keys[first].view(np.int64), text.view(np.int64), twice
 
 
+def finer_keys(sums: np.ndarray, at: np.ndarray, keys: np.ndarray, least: int) -> np.ndarray:
+    """Keys that split the passage starts of one key further; equal passages still have equal ones.
+
+    at, keys: the starts and the gram hash that each has as its key.  The gram's
+    first place in a passage is a mark that equal passages share.  Starts whose
+    marks are about as far away have most of their passages in common, and the
+    hash of that common part is the finer key.
+    """
+    gram, step = min(GRAM_BYTES, least), min(NEAR_STARTS, least)
+    places = np.arange(len(sums) - gram)
+    grams = substring_hashes(sums, places, places + gram) | np.uint64(1)
+    names, name = np.unique(keys.view(np.uint64), return_inverse=True)
+    places = places[np.isin(grams, names)]
+    marks = np.sort(np.searchsorted(names, grams[places]) * len(sums) + places)
+    mark = marks[np.searchsorted(marks, name * len(sums) + at)] - name * len(sums)
+    core = mark - (mark - at) // step * step
+    return substring_hashes(sums, core, core + least - step + 1).view(np.int64)
+
+
 def _common(sums: np.ndarray, one: np.ndarray, two: np.ndarray, room: np.ndarray) -> np.ndarray:
     """Length of the common prefix of the suffixes at ``one`` and ``two``, at most ``room``."""
     low, high = np.zeros_like(room), room.copy()
@@ -189,8 +211,7 @@ def _repeated_starts(spark: SparkSession, texts: DataFrame, crowded: DataFrame,
 
     A bit table of fixed size thins the starts before the exact join.
     """
-    sieve = np.zeros(1 << SIEVE_BITS, bool)
-    sieve[[row[0] for row in crowded.select(F.col("key").bitwiseAND((1 << SIEVE_BITS) - 1)).distinct().collect()]] = True
+    sieve = bit_table(crowded, F.col("key"), SIEVE_BITS)
     kind = texts.schema["id"].dataType.simpleString()
 
     def task(batches):
@@ -201,15 +222,18 @@ def _repeated_starts(spark: SparkSession, texts: DataFrame, crowded: DataFrame,
                 owner, at, count, key = (np.repeat(x[dense], count[dense]) for x in (owner, at, count, key))
                 same = np.flatnonzero(np.concatenate([[True], (at[1:] != at[:-1]) | (owner[1:] != owner[:-1])])) if len(at) else at
                 at = at + np.arange(len(at)) - np.repeat(same, np.diff(np.append(same, len(at))))
-                head = substring_hashes(prefix_sums(data), starts[owner] + at, starts[owner] + at + least) if len(at) else at
+                if not len(at):
+                    continue
+                sums, place = prefix_sums(data), starts[owner] + at
+                head = substring_hashes(sums, place, place + least).view(np.int64)
                 rows = pa.array(first + owner)
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column("id").take(rows), batch.column("version").take(rows), pa.array(at), pa.array(key), pa.array(head.view(np.int64))],
-                    ["id", "version", "at", "key", "head"],
+                    [batch.column("id").take(rows), batch.column("version").take(rows), *map(pa.array, (at, key, finer_keys(sums, place, key, least), head))],
+                    ["id", "version", "at", "key", "finer", "head"],
                 )
 
-    starts = texts.mapInArrow(task, f"id {kind}, version long, at long, key long, head long").join(crowded, "key", "left_semi")
-    starts = materialize(spark, starts, "crowded-starts")
+    starts = texts.mapInArrow(task, f"id {kind}, version long, at long, key long, finer long, head long").join(crowded, "key", "left_semi")
+    starts = materialize(spark, starts.drop("key").withColumnRenamed("finer", "key"), "crowded-starts")
     repeated = starts.groupBy("head").count().where("count > 1").select("head")
     place = F.row_number().over(Window.partitionBy("id", "version", "key").orderBy("at"))
     joined = starts.join(repeated, "head", "left_semi").withColumn("run", F.col("at") - place)

@@ -11,7 +11,8 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tradeflow.session import new_work_dir
 
@@ -47,6 +48,16 @@ def materialize(spark: SparkSession, df: DataFrame, purpose: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def bit_table(table: DataFrame, hashes: Column, bits: int) -> np.ndarray:
+    """``2**bits`` flags (15 bits or more), set where the low bits of a hash point; the executors send whole bitmaps, not hashes."""
+    slot = hashes.bitwiseAND((1 << bits) - 1)
+    parts = table.select(F.shiftright(slot, 15).alias("part"), slot.bitwiseAND(0x7FFF).alias("bit"))
+    flags = np.zeros((1 << (bits - 15), 1 << 15), bool)
+    for part, bitmap in parts.groupBy("part").agg(F.bitmap_construct_agg("bit")).collect():
+        flags[part] = np.unpackbits(np.frombuffer(bitmap, np.uint8), bitorder="little")
+    return flags.ravel()
+
+
 def text_slices(column: pa.Array, limit: int = SLICE_BYTES) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
     """Rows ``first`` to ``last`` (exclusive), their UTF-8 bytes, and each text's start among them.
 
