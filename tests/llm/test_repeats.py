@@ -117,8 +117,8 @@ def test_removal_equals_all_windows(spark, monkeypatch):
             parts += [noise(draw.randint(0, 300)), passage[start : draw.randint(start, len(passage))]]
         texts.append("".join(parts))
     texts += texts[:10] + [None, "", "x" * 5000, "xyz" * 300, "ab" * 205, passages[0] * 40]
-    for least, crowded in ((200, 2000), (400, 2000), (300, 5)):
-        monkeypatch.setattr(repeats, "CROWDED", crowded)
+    for least, crowded in ((200, 500_000), (400, 500_000), (300, 1500)):
+        monkeypatch.setattr(repeats, "CROWDED_BYTES", crowded)
         assert run(spark, texts, least) == list(plain_removal(texts, least))
 
 

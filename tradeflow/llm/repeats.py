@@ -29,9 +29,9 @@ from tradeflow.llm.text import bit_table, materialize, prefix_sums, substring_ha
 
 LEAST_BYTES = 400
 GRAM_BYTES = 128
-ARRAY_BYTES = 1_000_000  # of text in one suffix array, on average
+ARRAY_BYTES = 250_000  # of text in one suffix array, on average
 COPIED_BYTES = 100_000_000  # of suffixes that one array may copy to sort them
-CROWDED = 2000  # different stretches with one key
+CROWDED_BYTES = 500_000  # of different stretches with one key
 SIEVE_BITS = 22
 NEAR_STARTS = 64  # at most this many neighbouring starts share a finer key, unless the text repeats itself
 
@@ -265,7 +265,8 @@ def find_repeats(spark: SparkSession, texts: DataFrame, least: int = LEAST_BYTES
     cuts = texts.mapInArrow(cut, f"id {kind}, version long, at long, count long, key long, piece long, twice boolean")
     cuts = materialize(spark, cuts, "stretches")
     pieces = materialize(spark, _shared_pieces(cuts), "pieces")
-    crowded = materialize(spark, pieces.groupBy("key").count().where(F.col("count") > CROWDED).select("key"), "crowded")
+    sizes = pieces.groupBy("key").agg(F.sum(F.col("count") + least).alias("size"))
+    crowded = materialize(spark, sizes.where(F.col("size") > CROWDED_BYTES).select("key"), "crowded")
     if not crowded.isEmpty():
         trimmed = _repeated_starts(spark, texts, crowded, least)
         cuts = materialize(spark, cuts.join(crowded, "key", "left_anti").select(trimmed.columns).union(trimmed), "stretches")
