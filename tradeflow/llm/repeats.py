@@ -206,40 +206,45 @@ def _shared_pieces(cuts: DataFrame) -> DataFrame:
     return pieces.select("key", "piece", "copies", "from.*")
 
 
-def _repeated_starts(spark: SparkSession, texts: DataFrame, crowded: DataFrame, least: int) -> DataFrame:
-    """Stretches of the crowded keys again, cut down to starts whose first bytes occur more than once.
+def _trimmed(spark: SparkSession, texts: DataFrame, cuts: DataFrame, pieces: DataFrame, least: int) -> DataFrame:
+    """Stretches of crowded keys again, cut down to starts whose first bytes occur more than once.
 
-    A bit table of fixed size thins the starts before the exact join.
+    pieces: the different stretches of these keys.  Each is looked at in one
+    place only, however many copies it has; a bit table of fixed size finds the
+    places, and grouping drops what it lets through by chance.
     """
-    sieve = bit_table(crowded, F.col("key"), SIEVE_BITS)
-    kind = texts.schema["id"].dataType.simpleString()
+    place = F.xxhash64("id", "version")
+    sieve = bit_table(pieces, place.bitwiseXOR(F.col("at")), SIEVE_BITS)
 
     def task(batches):
         for batch in batches:
+            places = batch.column("place").to_numpy()
             for first, last, data, starts in text_slices(batch.column("text")):
-                owner, at, count, key, _, _ = stretches(data, starts, least)
-                dense = sieve[key & (len(sieve) - 1)] if len(key) else np.zeros(0, bool)
-                owner, at, count, key = (np.repeat(x[dense], count[dense]) for x in (owner, at, count, key))
-                same = np.flatnonzero(np.concatenate([[True], (at[1:] != at[:-1]) | (owner[1:] != owner[:-1])])) if len(at) else at
-                at = at + np.arange(len(at)) - np.repeat(same, np.diff(np.append(same, len(at))))
-                if not len(at):
+                owner, at, count, key, piece, _ = stretches(data, starts, least)
+                chosen = sieve[(places[first + owner] ^ at) & (len(sieve) - 1)]
+                if not chosen.any():
                     continue
-                sums, place = prefix_sums(data), starts[owner] + at
-                head = substring_hashes(sums, place, place + least).view(np.int64)
-                rows = pa.array(first + owner)
-                yield pa.RecordBatch.from_arrays(
-                    [batch.column("id").take(rows), batch.column("version").take(rows), *map(pa.array, (at, key, finer_keys(sums, place, key, least), head))],
-                    ["id", "version", "at", "key", "finer", "head"],
-                )
-
-    starts = texts.mapInArrow(task, f"id {kind}, version long, at long, key long, finer long, head long").join(crowded, "key", "left_semi")
-    starts = materialize(spark, starts.drop("key").withColumnRenamed("finer", "key"), "crowded-starts")
-    repeated = starts.groupBy("head").count().where("count > 1").select("head")
-    place = F.row_number().over(Window.partitionBy("id", "version", "key").orderBy("at"))
-    joined = starts.join(repeated, "head", "left_semi").withColumn("run", F.col("at") - place)
-    heads = F.sort_array(F.collect_list(F.struct("at", "head")))["head"]
-    joined = joined.groupBy("id", "version", "key", "run").agg(F.min("at").alias("at"), F.count("*").alias("count"), F.xxhash64(heads).alias("piece"))
-    return joined.select("id", "version", "at", "count", "key", "piece", F.lit(True).alias("twice"))
+                owner, at, count, key, piece = (x[chosen] for x in (owner, at, count, key, piece))
+                offset = np.arange(count.sum()) - np.repeat(np.cumsum(count) - count, count)
+                start, key, piece = np.repeat(starts[owner] + at, count) + offset, np.repeat(key, count), np.repeat(piece, count)
+                sums = prefix_sums(data)
+                head = substring_hashes(sums, start, start + least).view(np.int64)
+                columns = [key, piece, offset, finer_keys(sums, start, key, least), head]
+                yield pa.RecordBatch.from_arrays([*map(pa.array, columns)], ["key", "piece", "offset", "finer", "head"])
+
+    starts = texts.select("text", place.alias("place")).mapInArrow(task, "key long, piece long, offset long, finer long, head long")
+    starts = starts.groupBy("key", "piece", "offset").agg(F.min("finer").alias("finer"), F.min("head").alias("head"))
+    starts = materialize(spark, starts.join(pieces.select("key", "piece", "copies"), ["key", "piece"]), "crowded-starts")
+    repeated = starts.groupBy("head").agg(F.sum("copies").alias("times")).where("times > 1").select("head")
+    stretch = ["key", "piece", "finer"]
+    joined = starts.join(repeated, "head", "left_semi")
+    joined = joined.withColumn("run", F.col("offset") - F.row_number().over(Window.partitionBy(stretch).orderBy("offset")))
+    heads = F.sort_array(F.collect_list(F.struct("offset", "head")))["head"]
+    runs = joined.groupBy(*stretch, "run").agg(F.min("offset").alias("offset"), F.count("*").alias("starts"), F.xxhash64(heads).alias("part"))
+    return cuts.join(runs, ["key", "piece"]).select(
+        "id", "version", (F.col("at") + F.col("offset")).alias("at"), F.col("starts").alias("count"),
+        F.col("finer").alias("key"), F.col("part").alias("piece"), F.lit(True).alias("twice"),
+    )
 
 
 def find_repeats(spark: SparkSession, texts: DataFrame, least: int = LEAST_BYTES) -> DataFrame:
@@ -268,7 +273,7 @@ def find_repeats(spark: SparkSession, texts: DataFrame, least: int = LEAST_BYTES
     sizes = pieces.groupBy("key").agg(F.sum(F.col("count") + least).alias("size"))
     crowded = materialize(spark, sizes.where(F.col("size") > CROWDED_BYTES).select("key"), "crowded")
     if not crowded.isEmpty():
-        trimmed = _repeated_starts(spark, texts, crowded, least)
+        trimmed = _trimmed(spark, texts, cuts, pieces.join(crowded, "key", "left_semi"), least)
         cuts = materialize(spark, cuts.join(crowded, "key", "left_anti").select(trimmed.columns).union(trimmed), "stretches")
         pieces = materialize(spark, _shared_pieces(cuts), "pieces")
     size = pieces.agg(F.sum(F.col("count") + least)).first()[0] or 0
