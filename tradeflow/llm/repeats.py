@@ -226,15 +226,17 @@ def _trimmed(spark: SparkSession, texts: DataFrame, cuts: DataFrame, pieces: Dat
                     continue
                 owner, at, count, key, piece = (x[chosen] for x in (owner, at, count, key, piece))
                 offset = np.arange(count.sum()) - np.repeat(np.cumsum(count) - count, count)
-                start, key, piece = np.repeat(starts[owner] + at, count) + offset, np.repeat(key, count), np.repeat(piece, count)
-                sums = prefix_sums(data)
+                start, sums = np.repeat(starts[owner] + at, count) + offset, prefix_sums(data)
                 head = substring_hashes(sums, start, start + least).view(np.int64)
-                columns = [key, piece, offset, finer_keys(sums, start, key, least), head]
-                yield pa.RecordBatch.from_arrays([*map(pa.array, columns)], ["key", "piece", "offset", "finer", "head"])
-
-    starts = texts.select("text", place.alias("place")).mapInArrow(task, "key long, piece long, offset long, finer long, head long")
-    starts = starts.groupBy("key", "piece", "offset").agg(F.min("finer").alias("finer"), F.min("head").alias("head"))
-    starts = materialize(spark, starts.join(pieces.select("key", "piece", "copies"), ["key", "piece"]), "crowded-starts")
+                finer = finer_keys(sums, start, np.repeat(key, count), least)
+                members = pa.StructArray.from_arrays([*map(pa.array, (offset, finer, head))], ["offset", "finer", "head"])
+                bounds = pa.array(np.concatenate([[0], np.cumsum(count)]), pa.int32())
+                yield pa.RecordBatch.from_arrays([pa.array(key), pa.array(piece), pa.ListArray.from_arrays(bounds, members)], ["key", "piece", "starts"])
+
+    schema = "key long, piece long, starts array<struct<offset: long, finer: long, head: long>>"
+    looked = texts.select("text", place.alias("place")).mapInArrow(task, schema).dropDuplicates(["key", "piece"])
+    starts = looked.join(pieces.select("key", "piece", "copies"), ["key", "piece"]).select("key", "piece", "copies", F.inline("starts"))
+    starts = materialize(spark, starts, "crowded-starts")
     repeated = starts.groupBy("head").agg(F.sum("copies").alias("times")).where("times > 1").select("head")
     stretch = ["key", "piece", "finer"]
     joined = starts.join(repeated, "head", "left_semi")
