@@ -127,3 +127,24 @@ def test_empty_table_and_repeated_rows(spark):
     text = "".join(map(chr, range(97, 117))) * 1 + "".join(str(i) for i in range(300))
     table = spark.createDataFrame([(1, text), (1, text), (None, text + "?"), (1, "other")], "doc_id long, text string")
     assert sorted(bytes(r.kept) for r in remove_repeats(spark, table).collect()) == [b"", b"", b"?", b"other"]
+
+
+def test_only_crowded_stretches_are_written_again(spark, monkeypatch):
+    draw = random.Random(6)
+    noise = lambda n: "".join(draw.choice("abcdefgh ") for _ in range(n))
+    shared, pairs = noise(300), [noise(300) for _ in range(20)]
+    texts = [noise(150) + passage + noise(150) for passage in pairs * 2 + [shared] * 60]
+    written = []
+
+    def record(spark, table, purpose, write=repeats.materialize):
+        table = write(spark, table, purpose)
+        if "at" in table.columns:
+            written.append({row.id for row in table.select("id").collect()})
+        return table
+
+    monkeypatch.setattr(repeats, "materialize", record)
+    monkeypatch.setattr(repeats, "CROWDED_BYTES", 5000)
+    assert run(spark, texts, 200) == list(plain_removal(texts, 200))
+    stretches, pieces, *again = written
+    assert stretches == set(range(100)) and pieces & set(range(40))
+    assert again and set().union(*again) == set(range(40, 100))
