@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 import random
+from collections import Counter
 
 from xxhash import xxh64_intdigest
 
+from tradeflow.llm import simhash as simhash_module
 from tradeflow.llm.components import connected_components
 from tradeflow.llm.simhash import anchors, near_duplicates, simhash
 
@@ -41,6 +43,46 @@ def test_fingerprints_within_distance_share_an_anchor():
         assert len(anchors(one, 0)) == 1 and anchors(one, 0)[0] in anchors(two, 2)
 
 
+def test_fingerprints_meet_halfway_at_few_anchors():
+    draw = random.Random(2)
+    places, changes = [], [-(1 << 63), *(1 << bit for bit in range(63))]
+    for _ in range(3000):
+        one = draw.getrandbits(64) - (1 << 63)
+        two = one ^ sum(draw.sample(changes, 2))
+        assert set(anchors(one, 1)) & set(anchors(two, 1))
+        places.append(len(set(anchors(one, 1))))
+    assert sum(places) < 16 * len(places)
+
+
+def test_all_bits_count_for_the_anchor():
+    assert len({int(anchors(number << 46, 0)[0]) for number in range(0, 1 << 17, 64)}) > 50
+
+
+def test_groups_of_given_fingerprints(spark, monkeypatch):
+    draw = random.Random(3)
+    prints = {}
+    for i in range(400):
+        near = prints[draw.choice([*prints])] if i % 4 else draw.getrandbits(64)
+        for bit in draw.sample([0, 22, 23, 45, 46, 62, 63, *range(64)], draw.randint(1, 3)):
+            near ^= 1 << bit
+        prints[i] = near
+    nameless = {0b11 << 50: None, 0: 1000, 0b1111 << 50: 1001}  # only a row without an id lies between the other two
+    rows = [*prints.items(), *((i, value) for value, i in nameless.items()), (7, prints[8])]
+    table = spark.createDataFrame([(i, value - (value >> 63 << 64)) for i, value in rows], "id long, fingerprint long")
+    monkeypatch.setattr(simhash_module, "fingerprints", lambda documents, *_: documents)
+    for most in (1, 2, 3):
+        least = {}
+        for i, value in rows:
+            least[value] = min((x for x in (i, least.get(value)) if x is not None), default=None)
+        known = {value: i for value, i in least.items() if i is not None}
+        links = [(known[a], known[b]) for a in known for b in known if a < b and (a ^ b).bit_count() <= most]
+        expected = groups(links, known.values())
+        found = near_duplicates(spark, table, "id", max_bits=most).collect()
+        assert Counter((r.id, r.fingerprint % (1 << 64), r.component) for r in found) == Counter(
+            (i, value, expected.get(least[value])) for i, value in rows
+        )
+
+
 def test_groups_equal_brute_force(spark):
     draw = random.Random(5)
     texts = {}

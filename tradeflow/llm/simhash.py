Near-duplicates: let fingerprints meet halfway, at anchors over all 64 bits

Symptom: op7_simhash_duplicates shuffled 7 times as much for 5 times the documents (36 MB at 0.10 GB, 257 MB at 0.51 GB), and unrelated fingerprints were compared in numbers that grow with their square.
Evidence: One stage wrote 14.4 million rows (240 MB) for 249,043 fingerprints, about 58 copies of each, because only one side of a pair moved towards the other; anchors used 46 of the 64 bits.
Fix: Both sides go to the anchors within half the allowed distance, about 13 each, and the join reads one shuffled table twice. A third code word covers the other 18 bits, so unrelated fingerprints rarely meet. Pairs and groups stay the same.
Effect: at 0.6 GB of input CPU 337 -> 392 s, shuffle 0.01 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 0.62 -> 0.62 GB, longest task 15 -> 18 s, peak JVM execution memory of a task 73 -> 501 MB; at 6 GB of input CPU 2210 -> 1676 s, shuffle 4.44 -> 1.12 GB, spill 0.00 -> 0.00 GB, read 6.18 -> 6.18 GB, longest task 44 -> 35 s, peak JVM execution memory of a task 237 -> 302 MB; with hot keys, at 0.6 GB of input CPU 319 -> 296 s, shuffle 0.01 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 0.19 -> 0.19 GB, longest task 11 -> 11 s, peak JVM execution memory of a task 91 -> 355 MB.

@@ -1,11 +1,12 @@
 """SimHash near-duplicates, compared at the anchors of a covering code.
 
 A document's fingerprint holds the majority bits of its word shingles' hashes.
-Its first 46 bits are two words of the binary Golay code's space, where every
-word lies within 3 bits of exactly one codeword.  A pair of codewords is an
-anchor.  Each fingerprint lives at its nearest anchor and is also copied to
-every anchor within the covering radius plus the allowed distance, so two
-fingerprints within that distance always meet where one of them lives.
+Its 64 bits are three words of the binary Golay code's space, the last filled
+up with zeros; there every word lies within 3 bits of exactly one codeword.
+Three codewords are an anchor.  Each fingerprint goes to the anchors nearest to
+itself and to everything within half the allowed distance.  Two fingerprints
+within that distance have a value halfway between them, so they always meet at
+the anchor nearest to it.
 
 A fingerprint has at most 2,080 others within 2 bits, so links grow with the
 number of distinct fingerprints however many documents share one.
@@ -30,6 +31,7 @@ MAX_BITS = 2
 HASH_SEED = 42
 
 CODE_BITS = 23
+CHECK_BITS = 11
 CODE_RADIUS = 3
 CODE_POLYNOMIAL = 0b110001110101  # generates the binary Golay code
 
@@ -68,53 +70,53 @@ def fingerprints(documents: DataFrame, id_col: str, text_col: str, shingle_words
 
 def _syndrome(word: int) -> int:
     """Remainder modulo the code's polynomial: zero for codewords."""
-    for bit in range(CODE_BITS - 1, 10, -1):
+    for bit in range(CODE_BITS - 1, CHECK_BITS - 1, -1):
         if word >> bit & 1:
-            word ^= CODE_POLYNOMIAL << (bit - 11)
+            word ^= CODE_POLYNOMIAL << (bit - CHECK_BITS)
     return word
 
 
 @lru_cache
-def _corrections(beyond: int) -> list[list[np.ndarray]]:
-    """By syndrome and by bits beyond the covering radius: what to flip to reach a codeword."""
-    single = [_syndrome(1 << bit) for bit in range(CODE_BITS)]
-    found = [[[] for _ in range(beyond + 1)] for _ in range(1 << 11)]
-    for weight in range(CODE_RADIUS + beyond + 1):
+def _code_tables() -> tuple[np.ndarray, np.ndarray]:
+    """Remainders by a word's upper 12 bits, and by remainder the bits to flip to reach the nearest codeword."""
+    upper = np.array([_syndrome(bits << CHECK_BITS) for bits in range(1 << (CODE_BITS - CHECK_BITS))], np.int64)
+    flips = np.zeros(1 << CHECK_BITS, np.int64)
+    for weight in range(CODE_RADIUS + 1):
         for bits in combinations(range(CODE_BITS), weight):
-            syndrome = flip = 0
-            for bit in bits:
-                syndrome ^= single[bit]
-                flip |= 1 << bit
-            found[syndrome][max(0, weight - CODE_RADIUS)].append(flip)
-    return [[np.array(flips, np.int64) for flips in row] for row in found]
+            word = sum(1 << bit for bit in bits)
+            flips[_syndrome(word)] = word
+    return upper, flips
 
 
-@lru_cache(1 << 16)
-def _codewords(word: int, beyond: int) -> list[np.ndarray]:
-    return [word ^ flips for flips in _corrections(beyond)[_syndrome(word)]]
+def anchors(fingerprint: int | np.ndarray, beyond: int) -> np.ndarray:
+    """Anchors nearest to a fingerprint and to everything within ``beyond`` bits of it, with repeats.
 
-
-def anchors(fingerprint: int, beyond: int) -> np.ndarray:
-    """Anchors within the covering radius plus ``beyond`` bits; 0 gives the nearest one alone."""
-    mask = (1 << CODE_BITS) - 1
-    one, two = _codewords(fingerprint & mask, beyond), _codewords(fingerprint >> CODE_BITS & mask, beyond)
-    return np.concatenate([
-        (a[:, None] << CODE_BITS | b[None, :]).ravel()
-        for used, a in enumerate(one) for b in two[: beyond + 1 - used]
-    ])
+    An array of fingerprints gives a row for each.
+    """
+    changes = [sum(1 << bit for bit in bits) for count in range(beyond + 1) for bits in combinations(range(64), count)]
+    around = np.asarray(fingerprint, np.int64).view(np.uint64)[..., None] ^ np.array(changes, np.uint64)
+    upper, flips = _code_tables()
+    found = np.zeros(around.shape, np.int64)
+    for start in range(0, 64, CODE_BITS):
+        word = (around >> start & (1 << CODE_BITS) - 1).astype(np.int64)
+        codeword = word ^ flips[upper[word >> CHECK_BITS] ^ word & (1 << CHECK_BITS) - 1]
+        found = found << (CODE_BITS - CHECK_BITS) | codeword >> CHECK_BITS  # the upper bits name a codeword
+    return found
 
 
 def _at_anchors(prints: DataFrame, beyond: int) -> DataFrame:
-    """(anchor, fingerprint, id) for each anchor that a fingerprint goes to."""
+    """(anchor, fingerprint, id) once for each anchor that a fingerprint goes to."""
 
     def task(batches):
         for batch in batches:
-            for start in range(0, len(batch), 2000):
-                part = batch.slice(start, 2000)
-                found = [anchors(number.as_py(), beyond) for number in part.column("fingerprint")]
-                rows = pa.array(np.repeat(np.arange(len(part)), [len(x) for x in found]))
+            for start in range(0, len(batch), 500):
+                part = batch.slice(start, 500)
+                found = np.sort(anchors(part.column("fingerprint").to_numpy(), beyond), axis=1)
+                new = np.ones(found.shape, bool)
+                new[:, 1:] = found[:, 1:] != found[:, :-1]
+                rows = pa.array(np.nonzero(new)[0])
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.concatenate(found)), part.column("fingerprint").take(rows), part.column("id").take(rows)],
+                    [pa.array(found[new]), part.column("fingerprint").take(rows), part.column("id").take(rows)],
                     ["anchor", "fingerprint", "id"],
                 )
 
@@ -135,10 +137,11 @@ def near_duplicates(
     """
     prints = materialize(spark, fingerprints(documents, id_col, text_col, shingle_words), "fingerprints")
     distinct = prints.groupBy("fingerprint").agg(F.min("id").alias("id"))
-    homes = _at_anchors(distinct, 0).toDF("anchor", "home", "other")
-    near = F.bit_count(F.col("fingerprint").bitwiseXOR(F.col("home"))) <= max_bits
-    links = _at_anchors(distinct, max_bits).join(homes, "anchor").where(near & (F.col("fingerprint") > F.col("home")))
-    components = connected_components(spark, links.select(F.col("id").alias("node"), "other"))
+    placed = _at_anchors(distinct, (max_bits + 1) // 2)
+    near = F.bit_count(F.col("a.fingerprint").bitwiseXOR(F.col("b.fingerprint"))) <= max_bits
+    met = (F.col("a.anchor") == F.col("b.anchor")) & (F.col("a.fingerprint") > F.col("b.fingerprint"))
+    links = placed.alias("a").join(placed.alias("b"), met & near)
+    components = connected_components(spark, links.select(F.col("a.id").alias("node"), F.col("b.id").alias("other")))
     named = distinct.withColumnRenamed("id", "node").join(components, "node", "left")
     named = named.select("fingerprint", F.coalesce("component", "node").alias("component"))
     return prints.join(named, "fingerprint").select(F.col("id").alias(id_col), "fingerprint", "component")
