@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import json
+import re
 
 import pytest
 from pyspark.sql import functions as F
@@ -83,6 +84,27 @@ def test_overwritten_size_does_not_depend_on_the_winner(spark, winner):
     assert [(r.row_key, r.puts, r.overwritten_size) for r in found] == [("k", 3, 0.5)]
 
 
+def test_audit_of_copies_nulls_and_keys_with_many_puts(spark):
+    rows = [("two", 1, 5.0, None), ("two", 2, -0.0, None), ("copies", 3, 1.0, 2.0), ("copies", 3, 1.0, 2.0)]
+    rows += [(None, 4, 1.0, 1.0), (None, 5, 1.0, 1.0), ("nulls", 6, 1.0, 0.5), ("nulls", 7, None, None), ("nulls", 6, 1.0, 0.5)]
+    rows += [("many", seq, float(seq), 0.5) for seq in range(100, 600)] * 2 + [("same seq", 6, 1.0, 4.0), ("same seq", 1, 1.0, 8.0)]
+    found = overwrite_audit(spark.createDataFrame(rows, "row_key string, seq long, price double, size double")).collect()
+    assert sorted(map(tuple, found)) == [
+        ("many", 500, 599, 599.0, 0.5, 249.5),
+        ("nulls", 2, 7, None, None, 0.5),
+        ("same seq", 2, 6, 1.0, 4.0, 8.0),
+        ("two", 2, 2, 0.0, None, None),
+    ]
+    assert not any(str(r.winning_price) == "-0.0" for r in found)
+
+
+def test_audit_collapses_copies_only_of_overwritten_puts(spark, capsys):
+    overwrite_audit(spark.createDataFrame([("k", 1, 1.0, 1.0)], "row_key string, seq long, price double, size double")).explain()
+    above, _, below = capsys.readouterr().out.partition("ShuffledHashJoin")
+    exchanges = lambda plan: re.findall(r"hashpartitioning\((.*?), \d+\)", re.sub(r"#\d+L?", "", plan))
+    assert exchanges(below) == ["row_key", "row_key"] and "row_key, seq" in exchanges(above)
+
+
 def test_only_one_whole_json_object_is_accepted(spark):
     good = ['{"a":1}', ' {"a":{"b":[1,2]}}\n', "{}"]
     bad = ['{"a":1}}', '{"a":1} {"b":2}', '{"a":1} junk }', '{"a":1},{"b":2}', "[{}]", "1", "", None, '{"a":1', '{"a":1}],{"b":2}']

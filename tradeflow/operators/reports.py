Overwrite audit: drop copies only among overwritten puts

Symptom: overwrite_audit shuffled 61 MB for a put log of 12 MB and spent 490 CPU seconds a GB.
Evidence: The plan moved the whole log four times: twice to drop copies and twice by row key, though over 90 % of the row keys had a single put and never reach the result.
Fix: One aggregate finds the last put of each row key that has several. The log streams past these keys in a hash join, and only overwritten puts go on to have copies dropped and sizes summed. The hashed side has one row for each overwritten key and is never broadcast by this code.
Effect: at 1 GB of input CPU 167 -> 213 s, shuffle 0.65 -> 0.37 GB, spill 0.00 -> 0.00 GB, read 0.19 -> 0.19 GB, longest task 3 -> 4 s, peak JVM execution memory of a task 186 -> 101 MB; at 6 GB of input CPU 497 -> 303 s, shuffle 3.83 -> 2.18 GB, spill 0.00 -> 0.00 GB, read 1.15 -> 1.15 GB, longest task 9 -> 5 s, peak JVM execution memory of a task 403 -> 168 MB; with hot keys, at 1 GB of input CPU 201 -> 175 s, shuffle 0.65 -> 0.37 GB, spill 0.00 -> 0.00 GB, read 0.19 -> 0.19 GB, longest task 4 -> 3 s, peak JVM execution memory of a task 186 -> 101 MB.

@@ -143,22 +143,24 @@ def symbol_minute_bars(current: DataFrame) -> DataFrame:
     )
 
 
-def key_puts(log: DataFrame) -> DataFrame:
+def key_puts(log: DataFrame, *shared: str) -> DataFrame:
     """Per row key over distinct puts: puts, put_size, winning seq, price and size.
 
     Copies of a put are first collapsed on (row_key, seq); hashing on both
     spreads a key with many puts over many tasks.  The per-key step then
-    combines partially before its own shuffle.
+    combines partially before its own shuffle.  ``shared`` names columns that
+    are the same in all rows of a row key; they are passed on.
     """
-    distinct_puts = log.groupBy("row_key", "seq").agg(
+    distinct_puts = log.groupBy("row_key", *shared, "seq").agg(
         F.first("price").alias("price"), F.first("size").alias("size")
     )
-    return distinct_puts.groupBy("row_key").agg(
+    return distinct_puts.groupBy("row_key", *shared).agg(
         F.count(F.lit(1)).alias("puts"),
         F.sum("size").alias("put_size"),
         F.max_by(F.struct("seq", "price", "size"), "seq").alias("_w"),
     ).select(
         "row_key",
+        *shared,
         "puts",
         "put_size",
         F.col("_w.seq").alias("winning_seq"),
@@ -171,12 +173,30 @@ def overwrite_audit(log: DataFrame) -> DataFrame:
     """Row keys with two or more distinct puts, the winner, and the size the others lost.
 
     The lost size is the sum of the other puts, never a difference: one huge,
-    infinite or NaN winner would swallow them.
+    infinite or NaN winner would swallow them.  Only overwritten puts are
+    counted, so row keys with a single put leave at the join.  Its hashed side
+    has one row for each overwritten row key; the log streams past it unsorted,
+    however many puts or copies a key has.  What is left is dealt out by put,
+    so that no task collapses all puts of a key; a given number of partitions
+    is not merged into larger ones, which keeps the tasks' memory low.
     """
-    winners = key_puts(log).where(F.col("puts") >= 2).drop("put_size")
-    others = log.select("row_key", "seq", "size").dropDuplicates(["row_key", "seq"]).join(winners, "row_key")
-    lost = F.sum(F.when(F.col("seq") < F.col("winning_seq"), F.col("size")))
-    return others.groupBy(*winners.columns).agg(lost.alias("overwritten_size"))
+    puts = log.select("row_key", "seq", "price", "size")
+    last = puts.groupBy("row_key").agg(
+        F.min("seq").alias("first_seq"),
+        F.max("seq").alias("last_seq"),
+        F.max_by("price", "seq").alias("last_price"),
+        F.max_by("size", "seq").alias("last_size"),
+    ).where("first_seq < last_seq")
+    overwritten = puts.join(last.hint("shuffle_hash"), "row_key").where("seq < last_seq")
+    partitions = int(log.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return key_puts(overwritten.repartition(partitions, "row_key", "seq"), "last_seq", "last_price", "last_size").select(
+        "row_key",
+        (F.col("puts") + 1).alias("puts"),
+        F.col("last_seq").alias("winning_seq"),
+        F.col("last_price").alias("winning_price"),
+        F.col("last_size").alias("winning_size"),
+        F.col("put_size").alias("overwritten_size"),
+    )
 
 
 def volume_undercount(log: DataFrame) -> DataFrame:
